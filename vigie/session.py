@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -50,9 +49,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the shared folder for one run of one job."""
-    base = shared_dir(spark)
-    path = f"{base}/vigie/{purpose}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new, unused path under the shared folder for one run of one job (not created here)."""
+    return f"{shared_dir(spark)}/vigie/{purpose}/{uuid.uuid4().hex}"

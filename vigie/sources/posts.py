@@ -94,13 +94,17 @@ def read_topic(
 
 
 def read_topic_files(
-    spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    file_glob: str = "*",
+    max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """Topic records already landed in a folder, read as a stream with the topic layout."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA).format(fmt)
+    """Topic records landed as files in a folder, read as a stream with the topic layout."""
+    reader = spark.readStream.schema(TOPIC_SCHEMA).format(fmt).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.load(folder)
 
 
 def topic_table(spark: SparkSession, folder: str) -> DataFrame:
