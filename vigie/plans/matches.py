@@ -9,6 +9,7 @@ from vigie.operators import geo as G
 from vigie.operators import items as IT
 from vigie.operators import matches as M
 from vigie.operators.insights import match_insights as build_insights
+from vigie.session import fresh_dir
 from vigie.sources.tables import read_table
 
 SUBJECT = M.DEFAULT_SUBJECT
@@ -182,3 +183,62 @@ def match_insights(spark: SparkSession, folder: str) -> DataFrame:
         _anomalies(located, facts, geocodes),
         M.weekday_profile(facts),
     )
+
+
+def dashboard_tables(facts: DataFrame, geocodes: DataFrame, boundaries: DataFrame,
+                     departments: DataFrame) -> dict[str, DataFrame]:
+    """Every report of the match dashboard over one set of (optionally filtered) facts."""
+    resolved = G.resolve_areas(G.venue_keys(facts), geocodes, boundaries, departments)
+    located = G.facts_with_areas(facts, resolved)
+    geocoded = G.attach_geocodes(G.venue_keys(facts).select("address_key"), geocodes)
+    comp = M.competition_stats(facts)
+    clubs = G.club_stats(facts, geocodes)
+    venues = G.venue_stats(facts, geocodes)
+    areas = G.area_stats(located)
+    anomalies = G.location_anomalies(located, geocoded)
+    periods = M.activity_by_period(facts)
+    kpis = M.match_kpis(facts)
+    extremes = M.extreme_matches(facts)
+    weekdays = M.weekday_profile(facts)
+    return {
+        "match_kpis": kpis,
+        "activity_by_period": periods,
+        "competition_stats": comp,
+        "competition_share": M.competition_share(comp),
+        "top_competitions_by_distance": M.top_competitions_by_distance(comp),
+        "top_competitions_per_period": M.top_competitions_per_period(facts),
+        "weekday_profile": weekdays,
+        "top_home_teams": M.top_home_teams(facts),
+        "extreme_matches": extremes,
+        "recent_matches": M.recent_matches(facts),
+        "club_stats": clubs,
+        "top_clubs_by_distance": G.top_clubs_by_distance(clubs),
+        "venue_stats": venues,
+        "club_centroids": G.club_centroids(venues),
+        "top_venues_per_club": G.top_venues_per_club(venues),
+        "resolve_venue_areas": resolved,
+        "area_stats": areas,
+        "area_classes": G.area_classes(areas),
+        "area_coverage": G.area_coverage(located, areas, anomalies),
+        "top_clubs_per_area": G.top_clubs_per_area(located),
+        "location_anomalies": anomalies,
+        "match_insights": build_insights(comp, periods, kpis, extremes, clubs, anomalies, weekdays),
+    }
+
+
+def referee_dashboard(spark: SparkSession, folder: str, season: str | None = None,
+                      competition: str | None = None) -> DataFrame:
+    """The dashboard job: select, type and filter the subject's matches, write every report.
+
+    The facts are checkpointed once and shared by all reports.  Returns one row
+    per written report: its name, row count and folder.
+    """
+    facts = M.filter_matches(subject_facts(spark, folder), season, competition).checkpoint()
+    geocodes, boundaries, departments = _geo_inputs(spark, folder)
+    out = fresh_dir(spark, "referee_dashboard")
+    index = []
+    for name, table in dashboard_tables(facts, geocodes, boundaries, departments).items():
+        path = f"{out}/{name}"
+        table.write.parquet(path)
+        index.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(index, "report string, rows bigint, path string")

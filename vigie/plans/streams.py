@@ -13,9 +13,11 @@ from vigie.streaming.runner import append_result, complete_result, publish_table
 TOPIC_TABLE = "post_stream.parquet"
 
 
-def stream_posts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_posts(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, file_glob: str = TOPIC_TABLE
+) -> DataFrame:
     """The topic records of a folder read as a stream from the beginning, typed."""
-    return parse_messages(read_topic_files(spark, folder, TOPIC_TABLE, max_files_per_trigger))
+    return parse_messages(read_topic_files(spark, folder, file_glob, max_files_per_trigger))
 
 
 def parse_post_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,17 +54,6 @@ def parse_messages(records: DataFrame) -> DataFrame:
     return out.withColumn("event_time", iso_utc(F.col("produced_at")))
 
 
-def render_csv_line(df: DataFrame) -> DataFrame:
-    """Each row as one quoted CSV line (``value``): quotes doubled, null unquoted-empty, line breaks as ``\\n``."""
-    def field(c: str) -> Column:
-        s = F.regexp_replace(F.col(c).cast("string"), "\r\n|\r|\n", "\\\\n")
-        return F.when(F.col(c).isNull(), F.lit("")).otherwise(
-            F.concat(F.lit('"'), F.regexp_replace(s, '"', '""'), F.lit('"'))
-        )
-
-    return df.select(F.concat_ws(",", *[field(c) for c in df.columns]).alias("value"))
-
-
 def posts_from_lines(lines: DataFrame, event_time: str | None = None) -> DataFrame:
     """Quoted CSV lines (``value``) to typed posts with an arrival (or given event) time."""
     parsed = lines.select(F.from_csv(F.col("value"), CORPUS_DDL, CSV_LINE_OPTIONS).alias("d"), *(
