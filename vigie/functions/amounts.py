@@ -39,9 +39,8 @@ def record_amount(col: Column) -> Column:
 def sheet_amount(col: Column) -> Column:
     """Sheet rule: commas to dots; a finite number written without a trailing '.0'; else ''."""
     c = F.regexp_replace(F.coalesce(col, F.lit("")), ",", ".")
-    as_dec = c.try_cast("decimal(38,10)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(as_dec, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    return F.when(c.rlike(DECIMAL_NUMBER) & as_dec.isNotNull(), trimmed).otherwise(F.lit(""))
+    valid = F.when(c.rlike(DECIMAL_NUMBER), c)
+    return plain_decimal_text(valid.try_cast("double"))
 
 
 def plain_decimal_text(col: Column) -> Column:

@@ -96,14 +96,28 @@ def normalize_name_text(value: str) -> str:
     return re.sub(r"\s+", " ", c).strip()
 
 
-def name_matches(col: Column, subject: str) -> Column:
-    """True when every token of the subject is a substring of the normalized name."""
-    tokens = [t for t in normalize_name_text(subject).split(" ") if t]
-    norm = normalize_name(col)
-    cond = F.lit(True)
+def subject_tokens(subject: str) -> list[str]:
+    return [t for t in normalize_name_text(subject).split(" ") if t]
+
+
+def contains_tokens(normalized: Column, tokens: list[str]) -> Column:
+    """True when every token is a substring of an already normalized name."""
+    if not tokens:
+        return F.lit(False)
+    cond = F.length(normalized) > 0
     for tok in tokens:
-        cond = cond & norm.contains(tok)
-    return cond & (F.length(norm) > 0) if tokens else F.lit(False)
+        cond = cond & normalized.contains(tok)
+    return cond
+
+
+def name_matches(col: Column, subject: str) -> Column:
+    """True when every token of the subject is a substring of the normalized name.
+
+    Callers that test many names should normalize them once in a projection of
+    their own and use ``contains_tokens``: a Column reused in one expression is
+    evaluated once per use.
+    """
+    return contains_tokens(normalize_name(col), subject_tokens(subject))
 
 
 def referee_key(col: Column) -> Column:

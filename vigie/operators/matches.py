@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vigie.functions import dates as D
 from vigie.functions.amounts import fact_amount
-from vigie.functions.text import name_matches, referee_key, squeeze
+from vigie.functions.text import contains_tokens, normalize_name, referee_key, squeeze, subject_tokens
 from vigie.functions.venues import (
     BLANK,
     NO_COMPETITION,
@@ -46,7 +46,9 @@ def _mean0(total: str, known: str) -> Column:
 def select_subject(wide: DataFrame, subject: str = DEFAULT_SUBJECT, slots: int = SLOTS) -> DataFrame:
     """Rows where some slot names the subject; the first such slot gives role, fee and km."""
     present = [i for i in range(1, slots + 1) if f"arbitre_{i}_nom" in wide.columns]
-    role = F.coalesce(*[F.when(name_matches(F.col(f"arbitre_{i}_nom"), subject), F.lit(i)) for i in present])
+    tokens = subject_tokens(subject)
+    normalized = wide.select("*", *[normalize_name(F.col(f"arbitre_{i}_nom")).alias(f"_n{i}") for i in present])
+    role = F.coalesce(*[F.when(contains_tokens(F.col(f"_n{i}"), tokens), F.lit(i)) for i in present])
 
     def pick(field: str) -> Column:
         cols = [F.when(F.col("role") == i, F.col(f"arbitre_{i}_{field}")) for i in present
@@ -55,7 +57,7 @@ def select_subject(wide: DataFrame, subject: str = DEFAULT_SUBJECT, slots: int =
 
     keep = ["numero_rencontre", "fichier_pdf", "date", "heure", "competition",
             "groupe_sportif_recevant", "groupe_sportif_visiteur", "adresse_salle"]
-    matched = wide.withColumn("role", role.cast("int")).filter(F.col("role").isNotNull())
+    matched = normalized.withColumn("role", role.cast("int")).filter(F.col("role").isNotNull())
     return matched.select(*keep, "role", pick("nom").alias("slot_name"),
                           pick("indemnite_eur").alias("fee_raw"), pick("km").alias("km_raw"))
 
@@ -70,12 +72,12 @@ def canonical_venues(selected: DataFrame) -> DataFrame:
     venues = selected.select(squeeze(F.coalesce(F.col("adresse_salle"), F.lit(""))).alias("venue")).filter(
         F.col("venue") != ""
     ).distinct()
-    key = address_key(F.col("venue"))
-    return venues.select(
+    keyed = venues.select("venue", address_key(F.col("venue")).alias("address_key"))
+    return keyed.select(
         "venue",
-        key.alias("address_key"),
-        city_from_key(key).alias("city"),
-        postal_code(key).alias("postal_code"),
+        "address_key",
+        city_from_key(F.col("address_key")).alias("city"),
+        postal_code(F.col("address_key")).alias("postal_code"),
     )
 
 
@@ -305,11 +307,12 @@ def _slot_array(wide: DataFrame, slots: int = SLOTS) -> Column:
 
 def referee_activity_all(wide: DataFrame) -> DataFrame:
     """The subject report for every official at once, keyed by an order-free name key."""
-    slots = _slot_array(wide)
-    keys = F.transform(slots, lambda s: s["key"])
+    staged = wide.select(_slot_array(wide).alias("_slots"), "competition", "date")
+    keys = F.transform(F.col("_slots"), lambda s: s["key"])
     # A person named in several slots of one row counts once, at the lowest slot.
-    firsts = F.filter(slots, lambda s, i: s["key"].isNotNull() & ~F.array_contains(F.slice(keys, 1, i), s["key"]))
-    per_slot = wide.select(
+    firsts = F.filter(F.col("_slots"),
+                      lambda s, i: s["key"].isNotNull() & ~F.array_contains(F.slice(keys, 1, i), s["key"]))
+    per_slot = staged.select(
         F.explode(firsts).alias("s"),
         _clean_or(F.col("competition"), NO_COMPETITION).alias("competition"),
         D.french_date(F.col("date")).alias("match_date"),

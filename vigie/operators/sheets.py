@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigie.functions.amounts import sheet_amount
-from vigie.functions.text import name_matches, split_list, squeeze
+from vigie.functions.text import contains_tokens, normalize_name, split_list, squeeze, subject_tokens
 from vigie.sources.match_tables import WIDE_COLUMNS
 
 REQUIRED = ("DATE", "LOCAUX", "VISITEURS", "DIVISION", "INDEMNITE", "ARBITRES", "POSTE_ARBITRE", "LIEU", "KM")
@@ -32,9 +32,11 @@ def conform_sheet(sheet: DataFrame) -> DataFrame:
 
 def spread_officials(conformed: DataFrame, subject: str = SUBJECT, label: str = SUBJECT_LABEL) -> DataFrame:
     """One wide row per sheet row naming the subject: subject in slot 1, up to four others after."""
-    names = split_list(F.col("arbitres"))
-    staged = conformed.withColumn("_names", names).withColumn(
-        "_at", F.array_position(F.transform(F.col("_names"), lambda n: name_matches(n, subject)), True)
+    tokens = subject_tokens(subject)
+    named = conformed.withColumn("_names", split_list(F.col("arbitres")))
+    normalized = named.withColumn("_norm", F.transform(F.col("_names"), normalize_name))
+    staged = normalized.withColumn(
+        "_at", F.array_position(F.transform(F.col("_norm"), lambda n: contains_tokens(n, tokens)), True)
     ).filter(F.col("_at") > 0)
     others = F.filter(F.col("_names"), lambda n, i: i != F.col("_at") - 1)
     values = {

@@ -44,13 +44,15 @@ def parse_messages(records: DataFrame) -> DataFrame:
     ``produced_at``.  Works on batch and streaming frames alike.
     """
     obj = single_object_text(F.col("value").cast("string"))
-    fields = F.from_json(obj, ", ".join(f"{f} variant" for f in MESSAGE_FIELDS))
-    typed = [_typed(fields["sentiment"], "BIGINT", "int").alias("sentiment")] + [
-        _typed(fields[f], "STRING", "string").alias(f) for f in MESSAGE_FIELDS[1:]
-    ]
-    out = records.select(
-        F.col("partition"), F.col("offset"), F.col("timestamp").alias("broker_time"), *typed
+    # The message is decoded once into a struct of variants; typing reads that struct.
+    decoded = records.select(
+        F.col("partition"), F.col("offset"), F.col("timestamp").alias("broker_time"),
+        F.from_json(obj, ", ".join(f"{f} variant" for f in MESSAGE_FIELDS)).alias("_m"),
     )
+    typed = [_typed(F.col("_m.sentiment"), "BIGINT", "int").alias("sentiment")] + [
+        _typed(F.col(f"_m.{f}"), "STRING", "string").alias(f) for f in MESSAGE_FIELDS[1:]
+    ]
+    out = decoded.select("partition", "offset", "broker_time", *typed)
     return out.withColumn("event_time", iso_utc(F.col("produced_at")))
 
 
