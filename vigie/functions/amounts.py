@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vigie.functions.common import let
 from vigie.functions.text import UNICODE_SPACE, strip_space
 
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -25,7 +26,7 @@ def fact_amount(col: Column) -> Column:
     c = F.regexp_replace(F.coalesce(col, F.lit("")), f"{UNICODE_SPACE}+", "")
     c = _first_replaced(c, ",", ".")
     c = _first_replaced(c, "€", "")
-    return F.when(c.rlike(DECIMAL_NUMBER), c.try_cast(AMOUNT_TYPE))
+    return let(c, lambda v: F.when(v.rlike(DECIMAL_NUMBER), v.try_cast(AMOUNT_TYPE)))
 
 
 def record_amount(col: Column) -> Column:
@@ -33,18 +34,16 @@ def record_amount(col: Column) -> Column:
     c = strip_space(col)
     c = F.regexp_replace(c, r"€|km|KM|[ \u00A0\u202F]", "")
     c = F.regexp_replace(c, ",", ".")
-    return F.when(c.rlike(DECIMAL_NUMBER), c.try_cast("double"))
+    return let(c, lambda v: F.when(v.rlike(DECIMAL_NUMBER), v.try_cast("double")))
 
 
 def sheet_amount(col: Column) -> Column:
     """Sheet rule: commas to dots; a finite number written without a trailing '.0'; else ''."""
     c = F.regexp_replace(F.coalesce(col, F.lit("")), ",", ".")
-    valid = F.when(c.rlike(DECIMAL_NUMBER), c)
-    return plain_decimal_text(valid.try_cast("double"))
+    return plain_decimal_text(let(c, lambda v: F.when(v.rlike(DECIMAL_NUMBER), v)).try_cast("double"))
 
 
 def plain_decimal_text(col: Column) -> Column:
     """A double written as plain decimal text ('' for null), for the wide string table."""
     as_dec = col.try_cast("decimal(38,10)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(as_dec, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    return F.coalesce(trimmed, F.lit(""))
+    return F.coalesce(F.regexp_replace(F.regexp_replace(as_dec, r"(\.[0-9]*?)0+$", "$1"), r"\.$", ""), F.lit(""))

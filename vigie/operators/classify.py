@@ -19,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigie.functions.common import explode_rows
 from vigie.functions.sentiment import sentiment_label01
 from vigie.functions.text import clean_post_text
 
@@ -187,9 +188,10 @@ def block_terms(tokenized: DataFrame, keep: list[str]) -> DataFrame:
     blocks = F.array(*[
         F.struct(F.lit(name).alias("block"), _term_counts(tokenized, col).alias("terms")) for name, col, _ in BLOCKS
     ])
-    return tokenized.select(*keep, F.explode(blocks).alias("b")).select(
-        *keep, "b.block", F.explode("b.terms").alias("t")
-    ).select(*keep, "block", "t.term", F.col("t.tf").cast("bigint").alias("tf"))
+    per_block = explode_rows(tokenized, keep, blocks, "b").select(*keep, "b.block", F.col("b.terms").alias("terms"))
+    return explode_rows(per_block, [*keep, "block"], F.col("terms"), "t").select(
+        *keep, "block", "t.term", F.col("t.tf").cast("bigint").alias("tf")
+    )
 
 
 def fit_vocabularies(tokenized_train: DataFrame, min_df: int = MIN_DF) -> DataFrame:

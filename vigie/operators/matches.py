@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vigie.functions import dates as D
 from vigie.functions.amounts import fact_amount
+from vigie.functions.common import explode_rows
 from vigie.functions.text import contains_tokens, normalize_name, referee_key, squeeze, subject_tokens
 from vigie.functions.venues import (
     BLANK,
@@ -312,11 +313,12 @@ def referee_activity_all(wide: DataFrame) -> DataFrame:
     # A person named in several slots of one row counts once, at the lowest slot.
     firsts = F.filter(F.col("_slots"),
                       lambda s, i: s["key"].isNotNull() & ~F.array_contains(F.slice(keys, 1, i), s["key"]))
-    per_slot = staged.select(
-        F.explode(firsts).alias("s"),
+    dated = staged.select(
+        "_slots",
         _clean_or(F.col("competition"), NO_COMPETITION).alias("competition"),
         D.french_date(F.col("date")).alias("match_date"),
-    ).select(
+    )
+    per_slot = explode_rows(dated, ["competition", "match_date"], firsts, "s").select(
         F.col("s.key").alias("referee_key"),
         fact_amount(F.col("s.fee_raw")).alias("fee"),
         fact_amount(F.col("s.km_raw")).alias("km"),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigie.functions import sentiment as S
+from vigie.functions.common import explode_rows
 from vigie.functions.text import clean_post_text, extract_entities
 from vigie.operators.common import top_k, top_k_per_group, with_share
 
@@ -40,9 +41,8 @@ def entity_occurrences(
     posts: DataFrame, marker: str, rule: str, keep: list[str], out: str, text: str = "text"
 ) -> DataFrame:
     """One row per hashtag or mention occurrence, with its 1-based position in the text."""
-    return posts.select(
-        *keep, F.posexplode(extract_entities(F.col(text), marker, rule)).alias("pos", out)
-    ).select(*keep, (F.col("pos") + 1).cast("int").alias("position"), out)
+    rows = explode_rows(posts, keep, extract_entities(F.col(text), marker, rule), out, position="position")
+    return rows.select(*keep, "position", out)
 
 
 def class_distribution(df: DataFrame, column: str) -> DataFrame:
@@ -98,7 +98,7 @@ def most_positive_users(profiles: DataFrame, k: int = 10, min_posts: int = 3) ->
 def entity_counts(scored: DataFrame, marker: str, name: str, rule: str = "unicode") -> DataFrame:
     """Occurrences per entity over all rows."""
     return (
-        scored.select(F.explode(extract_entities(F.col("text"), marker, rule)).alias(name))
+        explode_rows(scored, [], extract_entities(F.col("text"), marker, rule), name)
         .groupBy(name)
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
@@ -121,10 +121,10 @@ def top_entities(scored: DataFrame, marker: str, name: str, k: int) -> DataFrame
 
 def hashtags_by_sentiment(scored: DataFrame, k: int = 10) -> DataFrame:
     """Top hashtags among positive predictions and among every other row."""
-    tagged = scored.select(
-        F.when(S.is_positive(F.col(PRED)), F.lit("positive")).otherwise(F.lit("negative")).alias("class"),
-        F.explode(extract_entities(F.col("text"), "#", "unicode")).alias("hashtag"),
+    classed = scored.withColumn(
+        "class", F.when(S.is_positive(F.col(PRED)), F.lit("positive")).otherwise(F.lit("negative"))
     )
+    tagged = explode_rows(classed, ["class"], extract_entities(F.col("text"), "#", "unicode"), "hashtag")
     counts = tagged.groupBy("class", "hashtag").agg(F.count(F.lit(1)).alias("occurrences"))
     ranked = top_k_per_group(counts, ["class"], [F.desc("occurrences"), F.asc("hashtag")], k)
     return ranked.select("class", "rank", "hashtag", "occurrences")
@@ -132,9 +132,8 @@ def hashtags_by_sentiment(scored: DataFrame, k: int = 10) -> DataFrame:
 
 def word_frequencies(scored: DataFrame, k_all: int = 100, k_class: int = 80) -> DataFrame:
     """Top cleaned words overall, in positive and in negative predictions."""
-    words = scored.select(
-        F.explode(F.split(clean_post_text(F.col("text")), " ")).alias("word"),
-        F.col(PRED).alias("p"),
+    words = explode_rows(
+        scored.withColumnRenamed(PRED, "p"), ["p"], F.split(clean_post_text(F.col("text")), " "), "word"
     ).filter((F.col("word") != "") & ~F.col("word").isin(english_stop_words()))
     groups = F.array_compact(
         F.array(

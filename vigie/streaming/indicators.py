@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigie.functions.common import explode_rows
 from vigie.functions.sentiment import sentiment_score
 from vigie.functions.text import extract_entities
 from vigie.operators.common import top_k
@@ -53,8 +54,7 @@ def sentiment_by_window(posts: DataFrame, size: str = "30 seconds") -> DataFrame
 def entities_by_window(posts: DataFrame, marker: str, name: str, size: str = "1 minute") -> DataFrame:
     """Occurrences per window and entity under the ASCII rule of the stream jobs."""
     return (
-        _timed(posts)
-        .select("event_time", F.explode(extract_entities(F.col("text"), marker, "ascii")).alias(name))
+        explode_rows(_timed(posts), ["event_time"], extract_entities(F.col("text"), marker, "ascii"), name)
         .groupBy(F.window("event_time", size).alias("w"), name)
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), name, "occurrences")

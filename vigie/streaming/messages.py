@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigie.functions.common import let
+
 from vigie.sources.posts import CORPUS_DDL
 
 MESSAGE_FIELDS = ["sentiment", "tweet_id", "date", "user", "text", "produced_at"]
@@ -22,14 +24,17 @@ def single_object_text(text: Column) -> Column:
     trailing content, which a plain object parse would accept.
     """
     items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    first = F.try_element_at(items, F.lit(1))
-    return F.when((F.size(items) == 1) & F.ltrim(first).startswith("{"), first)
+    return let(items, lambda a: F.when(
+        (F.size(a) == 1) & F.ltrim(F.try_element_at(a, F.lit(1))).startswith("{"), F.try_element_at(a, F.lit(1))
+    ))
 
 
 def iso_utc(text: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss[.f{1,6}]`` read as UTC, independent of the session zone; else null."""
-    parsed = F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
-    return F.when(text.rlike(ISO_LOCAL), parsed)
+    return let(text, lambda t: F.when(
+        t.rlike(ISO_LOCAL),
+        F.try_to_timestamp(F.concat(t, F.lit("+00:00")), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")),
+    ))
 
 
 def _typed(v: Column, kind: str, as_type: str) -> Column:
