@@ -107,15 +107,15 @@ def entity_counts(scored: DataFrame, marker: str, name: str, rule: str = "unicod
 def top_entities(scored: DataFrame, marker: str, name: str, k: int) -> DataFrame:
     """The k most frequent entities, with the total and distinct counts repeated on each row."""
     counts = entity_counts(scored, marker, name)
-    total = counts.select(F.sum("occurrences")).scalar()
-    distinct = counts.select(F.count(F.lit(1))).scalar()
-    ranked = top_k(counts, [F.desc("occurrences"), F.asc(name)], k)
-    return ranked.select(
-        "rank",
-        name,
-        "occurrences",
-        F.coalesce(total, F.lit(0)).cast("bigint").alias("total_occurrences"),
-        distinct.cast("bigint").alias(f"distinct_{name}s"),
+    # The one-row totals join every ranked row on a constant key (a broadcast of one row);
+    # both sides read the same aggregate, whose shuffle Spark reuses.
+    totals = counts.agg(
+        F.coalesce(F.sum("occurrences"), F.lit(0)).cast("bigint").alias("total_occurrences"),
+        F.count(F.lit(1)).cast("bigint").alias(f"distinct_{name}s"),
+    ).withColumn("_one", F.lit(1))
+    ranked = top_k(counts, [F.desc("occurrences"), F.asc(name)], k).withColumn("_one", F.lit(1))
+    return ranked.join(F.broadcast(totals), "_one").select(
+        "rank", name, "occurrences", "total_occurrences", f"distinct_{name}s"
     )
 
 

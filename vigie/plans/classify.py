@@ -114,15 +114,17 @@ def train_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Save to one path (overwriting), reload from it, and compare predictions row by row."""
+    """Save to the model's path (overwriting), reload from it, and compare predictions row by row.
+
+    Both models score the same rows in one pass: the reloaded model runs on the
+    output of the first, so no join or copy of the corpus is needed.
+    """
     model, path = trained_model(spark, folder)
     save_model(model, path)
     reloaded = load_model(path)
-    rows = C.prepare(corpus_table(spark, folder)).withColumn("_row", F.monotonically_increasing_id())
-    rows = rows.checkpoint()
-    before = C.score(model, rows).select("_row", "tweet_id", F.col("prediction").alias("prediction_before"))
-    after = C.score(reloaded, rows).select("_row", F.col("prediction").alias("prediction_after"))
-    both = before.join(after, "_row")
+    rows = C.prepare(corpus_table(spark, folder))
+    before = C.score(model, rows).withColumnRenamed("prediction", "prediction_before").drop("probability")
+    both = C.score(reloaded, before).withColumnRenamed("prediction", "prediction_after")
     return both.select("tweet_id", "prediction_before", "prediction_after",
                        (F.col("prediction_before") == F.col("prediction_after")).alias("same"))
 

@@ -101,7 +101,9 @@ def _geo_inputs(spark: SparkSession, folder: str):
 
 
 def _located(spark: SparkSession, folder: str, facts: DataFrame | None = None):
-    facts = facts if facts is not None else subject_facts(spark, folder)
+    # The facts feed several branches (venue keys, misses, the join back); checkpointing them
+    # once avoids re-reading and re-matching the wide table in each branch.
+    facts = facts if facts is not None else subject_facts(spark, folder).checkpoint()
     geocodes, boundaries, departments = _geo_inputs(spark, folder)
     resolved = G.resolve_areas(G.venue_keys(facts), geocodes, boundaries, departments)
     return facts, resolved, G.facts_with_areas(facts, resolved), geocodes
