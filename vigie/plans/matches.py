@@ -16,7 +16,7 @@ SUBJECT = M.DEFAULT_SUBJECT
 
 
 def wide_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "match_table")
+    return read_table(spark, folder, "match_table", spread=True)
 
 
 def subject_facts(spark: SparkSession, folder: str, subject: str = SUBJECT) -> DataFrame:

@@ -11,11 +11,11 @@ from vigie.sources.tables import read_table
 
 
 def conform_match_sheet(spark: SparkSession, folder: str) -> DataFrame:
-    return SH.conform_sheet(read_table(spark, folder, "match_sheet"))
+    return SH.conform_sheet(read_table(spark, folder, "match_sheet", spread=True))
 
 
 def spread_officials(spark: SparkSession, folder: str) -> DataFrame:
-    return SH.spread_officials(SH.conform_sheet(read_table(spark, folder, "match_sheet")))
+    return SH.spread_officials(SH.conform_sheet(read_table(spark, folder, "match_sheet", spread=True)))
 
 
 def sheet_to_match_table(spark: SparkSession, folder: str) -> DataFrame:

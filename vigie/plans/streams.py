@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigie.session import fresh_dir
-from vigie.sources.posts import read_line_stream, read_topic_files, topic_table
+from vigie.sources.posts import read_line_stream, read_topic_files, topic_spread, topic_table
 from vigie.streaming import indicators as I
 from vigie.streaming.messages import parse_messages, posts_from_lines
 from vigie.streaming.runner import append_result, complete_result, publish_table
@@ -17,7 +17,8 @@ def stream_posts(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, file_glob: str = TOPIC_TABLE
 ) -> DataFrame:
     """The topic records of a folder read as a stream from the beginning, typed."""
-    return parse_messages(read_topic_files(spark, folder, file_glob, max_files_per_trigger))
+    spread = topic_spread(spark, folder, file_glob)
+    return parse_messages(read_topic_files(spark, folder, file_glob, max_files_per_trigger, spread=spread))
 
 
 def parse_post_stream(spark: SparkSession, folder: str) -> DataFrame:

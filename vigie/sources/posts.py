@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from vigie.sources.tables import table_path
+from vigie.sources.tables import spread_if_narrow, table_path
 
 # Headerless corpus columns, in file order.
 CORPUS_SCHEMA = T.StructType(
@@ -55,7 +55,7 @@ def read_posts_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def corpus_table(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus as a typed table, read with its fixed schema."""
-    return spark.read.schema(CORPUS_SCHEMA).parquet(table_path(folder, "post_corpus"))
+    return spread_if_narrow(spark.read.schema(CORPUS_SCHEMA).parquet(table_path(folder, "post_corpus")))
 
 
 def read_scored(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
@@ -64,7 +64,7 @@ def read_scored(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
 
 
 def scored_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_scored(spark, table_path(folder, "scored_posts"), fmt="parquet")
+    return spread_if_narrow(read_scored(spark, table_path(folder, "scored_posts"), fmt="parquet"))
 
 
 def read_line_stream(spark: SparkSession, path: str, fmt: str = "text", **options: str) -> DataFrame:
@@ -79,7 +79,12 @@ def read_line_stream(spark: SparkSession, path: str, fmt: str = "text", **option
 
 
 def read_topic(
-    spark: SparkSession, servers: str, topic: str, offsets: str = "earliest", max_per_trigger: int | None = None
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    offsets: str = "earliest",
+    max_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to one Kafka topic (needs the Kafka connector on the classpath)."""
     reader = (
@@ -90,6 +95,8 @@ def read_topic(
     )
     if max_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load()
 
 
@@ -99,14 +106,27 @@ def read_topic_files(
     file_glob: str = "*",
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
+    spread: int | None = None,
 ) -> DataFrame:
-    """Topic records landed as files in a folder, read as a stream with the topic layout."""
+    """Topic records landed as files in a folder, read as a stream with the topic layout.
+
+    ``spread`` round-robins each micro-batch over that many tasks before decoding,
+    for folders whose files are too few to keep every core busy.
+    """
     reader = spark.readStream.schema(TOPIC_SCHEMA).format(fmt).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    stream = reader.load(folder)
+    return stream.repartition(spread) if spread else stream
 
 
 def topic_table(spark: SparkSession, folder: str) -> DataFrame:
     """The topic records as a batch table."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(table_path(folder, "post_stream"))
+    return spread_if_narrow(spark.read.schema(TOPIC_SCHEMA).parquet(table_path(folder, "post_stream")))
+
+
+def topic_spread(spark: SparkSession, folder: str, file_glob: str) -> int | None:
+    """How many tasks a stream over these files should spread to, or None when the files suffice."""
+    cores = spark.sparkContext.defaultParallelism
+    files = spark.read.schema(TOPIC_SCHEMA).option("pathGlobFilter", file_glob).parquet(folder)
+    return cores if files.rdd.getNumPartitions() < cores else None
