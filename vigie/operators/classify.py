@@ -84,6 +84,21 @@ def classifier() -> LogisticRegression:
                               featuresCol="features", labelCol="label")
 
 
+ROWS_PER_PARTITION = 100_000
+
+
+def _sized_for_iterations(features: DataFrame, rows: int) -> DataFrame:
+    """Coalesce to about ROWS_PER_PARTITION rows per task for the classifier's iterations.
+
+    Every iteration is one distributed pass; on a small training set the per-task
+    overhead of many near-empty partitions dominates, while a large set keeps
+    all of its partitions.
+    """
+    target = max(1, math.ceil(rows / ROWS_PER_PARTITION))
+    current = features.rdd.getNumPartitions()
+    return features.coalesce(target) if target < current else features
+
+
 def train(train_rows: DataFrame) -> PipelineModel:
     """Fit every stage on the training rows only; a block whose vocabulary is empty is left out.
 
@@ -106,7 +121,7 @@ def train(train_rows: DataFrame) -> PipelineModel:
             weights.append(IDF(inputCol=f"{name}_tf", outputCol=f"{name}_tfidf").fit(counted))
         assembler = VectorAssembler(inputCols=[f"{n}_tfidf" for n in kept], outputCol="features")
         features = assembler.transform(PipelineModel(stages=weights).transform(counted))
-        model = classifier().fit(features)
+        model = classifier().fit(_sized_for_iterations(features, tokens.count()))
     finally:
         tokens.unpersist()
     return PipelineModel(stages=text_stages() + vocabularies + weights + [assembler, model])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,19 +99,23 @@ def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The training job: fit on 80%, evaluate on 20%, gate on AUC, save (overwriting)."""
-    model, path = trained_model(spark, folder)
-    save_model(model, path)
-    preds = _test_predictions(spark, folder)
-    gate = C.auc_gate(preds)
-    metrics = C.classification_metrics(preds)
-    auc = gate.select("auc").scalar()
-    return metrics.select(
-        gate.select("test_rows").scalar().alias("test_rows"),
-        auc.alias("auc"),
+    """The training job: fit on 80%, evaluate on 20%, gate on AUC; the fit saves the model, overwriting."""
+    trained_model(spark, folder)
+    # The held-out predictions feed the AUC and every metric; they are computed once.
+    preds = _test_predictions(spark, folder).select("label", "probability", "prediction").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    gate = C.auc_gate(preds).collect()[0]
+    metrics = C.classification_metrics(preds).select(
+        F.lit(gate["test_rows"]).cast("bigint").alias("test_rows"),
+        F.lit(gate["auc"]).cast("double").alias("auc"),
         "accuracy", "f1", "weighted_precision", "weighted_recall",
-        gate.select("passed").scalar().alias("passed"),
+        F.lit(gate["passed"]).cast("boolean").alias("passed"),
     )
+    out = fresh_dir(spark, "train_sentiment_model/metrics")
+    metrics.write.parquet(out)
+    preds.unpersist()
+    return spark.read.parquet(out)
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
