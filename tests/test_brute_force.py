@@ -159,3 +159,12 @@ def test_facets_order(spark, sf001):
     assert "Inconnue" not in seasons or seasons[-1] == "Inconnue"
     tags = [r["value"] for r in sorted(rows, key=lambda r: r["position"]) if r["facet"] == "tag"]
     assert tags == sorted(tags, key=lambda t: t.encode("utf-8"))
+
+
+def test_dashboard_reports_equal_their_jobs(spark, sf001):
+    index = {r["report"]: r for r in PM.referee_dashboard(spark, sf001).collect()}
+    assert len(index) == 22
+    for name in ("match_kpis", "weekday_profile", "competition_stats", "club_stats", "area_stats", "location_anomalies"):
+        stored = spark.read.parquet(index[name]["path"])
+        assert spark_rows(stored) == spark_rows(getattr(PM, name)(spark, sf001))
+        assert index[name]["rows"] == stored.count()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -189,8 +191,11 @@ def match_insights(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_tables(facts: DataFrame, geocodes: DataFrame, boundaries: DataFrame,
                      departments: DataFrame) -> dict[str, DataFrame]:
-    """Every report of the match dashboard over one set of (optionally filtered) facts."""
-    resolved = G.resolve_areas(G.venue_keys(facts), geocodes, boundaries, departments)
+    """Every report of the match dashboard over one set of (optionally filtered) facts.
+
+    The venue areas feed six reports, so they are resolved once and stored.
+    """
+    resolved = G.resolve_areas(G.venue_keys(facts), geocodes, boundaries, departments).checkpoint()
     located = G.facts_with_areas(facts, resolved)
     geocoded = G.attach_geocodes(G.venue_keys(facts).select("address_key"), geocodes)
     comp = M.competition_stats(facts)
@@ -229,7 +234,7 @@ def dashboard_tables(facts: DataFrame, geocodes: DataFrame, boundaries: DataFram
 
 
 def referee_dashboard(spark: SparkSession, folder: str, season: str | None = None,
-                      competition: str | None = None) -> DataFrame:
+                      competition: str | None = None, workers: int = 4) -> DataFrame:
     """The dashboard job: select, type and filter the subject's matches, write every report.
 
     The facts are checkpointed once and shared by all reports.  Returns one row
@@ -238,9 +243,14 @@ def referee_dashboard(spark: SparkSession, folder: str, season: str | None = Non
     facts = M.filter_matches(subject_facts(spark, folder), season, competition).checkpoint()
     geocodes, boundaries, departments = _geo_inputs(spark, folder)
     out = fresh_dir(spark, "referee_dashboard")
-    index = []
-    for name, table in dashboard_tables(facts, geocodes, boundaries, departments).items():
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int, str]:
+        name, table = item
         path = f"{out}/{name}"
         table.write.parquet(path)
-        index.append((name, spark.read.parquet(path).count(), path))
+        return name, spark.read.parquet(path).count(), path
+
+    # The reports are independent jobs; submitting a few at a time keeps the executors busy.
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        index = list(pool.map(write, dashboard_tables(facts, geocodes, boundaries, departments).items()))
     return spark.createDataFrame(index, "report string, rows bigint, path string")
