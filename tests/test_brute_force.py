@@ -168,3 +168,24 @@ def test_dashboard_reports_equal_their_jobs(spark, sf001):
         stored = spark.read.parquet(index[name]["path"])
         assert spark_rows(stored) == spark_rows(getattr(PM, name)(spark, sf001))
         assert index[name]["rows"] == stored.count()
+
+
+def test_match_insights_follow_their_reports(spark, sf001):
+    got = {r["insight"]: (r["label"], r["value"]) for r in PM.match_insights(spark, sf001).collect()}
+    comp = min(PM.competition_stats(spark, sf001).collect(), key=lambda r: r["rank"])
+    assert got["top_competition"] == (comp["competition"], float(comp["matches"]))
+    months = [r for r in PM.activity_by_period(spark, sf001).collect() if r["grain"] == "month"]
+    best = min(months, key=lambda r: (-r["matches"], r["period_key"]))
+    assert got["busiest_period"] == (best["period_key"], float(best["matches"]))
+    kpis = PM.match_kpis(spark, sf001).collect()[0]
+    assert got["total_km"] == (None, float(kpis["total_km"])) and got["total_fee"] == (None, float(kpis["total_fee"]))
+    assert got["mean_km"][1] == kpis["mean_km"]
+    far = [r for r in PM.extreme_matches(spark, sf001).collect() if r["kind"] == "farthest"][0]
+    assert got["longest_trip"] == (far["numero_rencontre"], float(far["km"]))
+    clubs = [r for r in PM.club_stats(spark, sf001).collect() if r["total_km"] > 0]
+    top = min(clubs, key=lambda r: (-r["total_km"], -r["matches"], r["host_group"]))
+    assert got["top_club_by_km"] == (top["host_group"], float(top["total_km"]))
+    assert got["anomalies"] == (None, float(PM.location_anomalies(spark, sf001).count()))
+    days = PM.weekday_profile(spark, sf001).collect()
+    peak = min(days, key=lambda r: (-r["matches"], r["weekday"]))
+    assert got["peak_weekday"] == (str(peak["weekday"]), float(peak["matches"]))
