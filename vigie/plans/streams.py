@@ -8,7 +8,7 @@ from vigie.session import fresh_dir
 from vigie.sources.posts import read_line_stream, read_topic_files, topic_spread, topic_table
 from vigie.streaming import indicators as I
 from vigie.streaming.messages import parse_messages, posts_from_lines
-from vigie.streaming.runner import append_result, complete_result, publish_table
+from vigie.streaming.runner import PUBLISHED_DATABASE, append_result, complete_result, publish_table
 
 TOPIC_TABLE = "post_stream.parquet"
 
@@ -72,9 +72,10 @@ LIVE_TABLES = {
 
 
 def live_indicators(spark: SparkSession, posts: DataFrame) -> dict:
-    """Start the six indicator queries on one post stream, each published under its name."""
+    """Start the six indicator queries on one post stream, each published as ``global_temp.<name>``."""
     return {
-        name: publish_table(build(posts), name, fresh_dir(spark, f"live/{name}"))
+        name: publish_table(build(posts), name, fresh_dir(spark, f"live/{name}/checkpoint"),
+                            out=fresh_dir(spark, f"live/{name}/tables"))
         for name, build in LIVE_TABLES.items()
     }
 
@@ -86,7 +87,8 @@ def live_sentiment_indicators(spark: SparkSession, folder: str) -> DataFrame:
         for q in queries.values():
             q.processAllAvailable()
         result = spark.sql(
-            "SELECT window_start, window_end, total, positives, negatives, mean_score FROM sentiment_by_window"
+            "SELECT window_start, window_end, total, positives, negatives, mean_score "
+            f"FROM {PUBLISHED_DATABASE}.sentiment_by_window"
         )
         out = fresh_dir(spark, "live/result")
         result.write.parquet(out)

@@ -67,13 +67,34 @@ def append_result(spark: SparkSession, stream: DataFrame, purpose: str) -> DataF
     return spark.read.schema(stream.schema).parquet(out)
 
 
-def publish_table(stream: DataFrame, name: str, checkpoint: str, mode: str = "complete",
+PUBLISHED_DATABASE = "global_temp"
+
+
+def publish_table(stream: DataFrame, name: str, checkpoint: str, out: str | None = None,
                   every: str = "2 seconds") -> StreamingQuery:
-    """Expose a running result as an in-memory table queryable with SQL under ``name``.
+    """Keep a running aggregate queryable with SQL as ``global_temp.<name>`` while it runs.
 
-    The memory sink keeps the result on the driver, so it suits bounded
-    indicator tables; large results belong in a file sink.
+    Each epoch's complete result is written to its own folder under ``out`` and
+    the view is pointed at it once the write has finished, so readers always see
+    a whole epoch and the result never passes through the driver.
     """
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        path = f"{out}/epoch={epoch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        batch.sparkSession.read.parquet(path).createOrReplaceGlobalTempView(name)
+
+    return (
+        stream.writeStream.outputMode("complete")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=every)
+        .start()
+    )
+
+
+def publish_memory_table(stream: DataFrame, name: str, checkpoint: str, mode: str = "complete",
+                         every: str = "2 seconds") -> StreamingQuery:
+    """Expose a running result as an in-memory table ``name`` (kept on the driver: small results only)."""
     return (
         stream.writeStream.outputMode(mode)
         .format("memory")
