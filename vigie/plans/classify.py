@@ -148,9 +148,10 @@ def score_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _service(spark: SparkSession, records_folder: str, model_path: str, out: str, checkpoint: str,
-             files_per_batch: int | None = None, every: str = "10 seconds", file_glob: str = "post_stream.parquet"):
+             files_per_batch: int | None = None, every: str = "10 seconds", file_glob: str = "post_stream.parquet",
+             drain: bool = False):
     posts = stream_posts(spark, records_folder, files_per_batch, file_glob)
-    return SV.start_service(posts, load_model(model_path), out, checkpoint, every=every)
+    return SV.start_service(posts, load_model(model_path), out, checkpoint, every=every, drain=drain)
 
 
 def stream_scoring_service(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,8 +176,10 @@ def restartable_scoring(spark: SparkSession, records_folder: str, model_path: st
             time.sleep(0.5)
     finally:
         first.stop()
-    second = _service(spark, records_folder, model_path, out, checkpoint, files_per_batch, "1 second", file_glob)
-    SV.run_until_caught_up(second)
+    second = _service(spark, records_folder, model_path, out, checkpoint, files_per_batch, "1 second", file_glob,
+                      drain=True)
+    second.awaitTermination()
+    SV.report_progress(second)
     schema = "partition int, offset bigint, tweet_id string, user string, text string, event_time timestamp, predicted_sentiment double"
     return spark.read.schema(schema).json(out).select(*SV.SERVICE_COLUMNS)
 

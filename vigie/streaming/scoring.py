@@ -42,14 +42,18 @@ def start_service(
     checkpoint: str,
     every: str = "10 seconds",
     fmt: str = "json",
+    drain: bool = False,
 ) -> StreamingQuery:
-    """Start appending scored rows to ``out`` on a processing-time trigger."""
-    return (
+    """Start appending scored rows to ``out`` on a processing-time trigger.
+
+    ``drain`` processes what is available now (respecting the per-batch limit) and stops.
+    """
+    writer = (
         service_rows(posts, model).writeStream.outputMode("append")
         .format(fmt).option("path", out).option("checkpointLocation", checkpoint)
-        .trigger(processingTime=every)
-        .start()
     )
+    writer = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime=every)
+    return writer.start()
 
 
 def report_progress(query: StreamingQuery) -> list[dict]:
