@@ -189,3 +189,25 @@ def test_match_insights_follow_their_reports(spark, sf001):
     days = PM.weekday_profile(spark, sf001).collect()
     peak = min(days, key=lambda r: (-r["matches"], r["weekday"]))
     assert got["peak_weekday"] == (str(peak["weekday"]), float(peak["matches"]))
+
+
+def test_sentiment_report_sections_equal_their_jobs(spark, sf001):
+    report = PP.sentiment_report(spark, sf001)
+    kpis = {r["measure"]: r["value"] for r in report.filter("section = 'post_kpis'").collect()}
+    row = PP.post_kpis(spark, sf001).collect()[0]
+    for m in ("total", "positives", "negatives", "distinct_users", "distinct_hashtags", "distinct_mentions", "alert_minutes"):
+        assert kpis[m] == float(row[m])
+    tags = {(r["key"], r["measure"]): r["value"] for r in report.filter("section = 'top_hashtags'").collect()}
+    for r in PP.top_hashtags(spark, sf001).collect():
+        assert tags[(r["hashtag"], "occurrences")] == float(r["occurrences"])
+    sections = {r["section"] for r in report.select("section").distinct().collect()}
+    assert len(sections) == 10
+
+
+def test_rejects_are_the_failed_attempts_of_pending_letters(spark, sf001):
+    pending = {r["file_name"] for r in PR.pending_letters(spark, sf001).collect()}
+    failed = Counter((r["fichier_pdf"], r["received_at"]) for r in PR.recover_records(spark, sf001).collect()
+                     if not r["ok"] and r["fichier_pdf"] in pending)
+    rejects = PR.extraction_rejects(spark, sf001).collect()
+    assert Counter((r["fichier_pdf"], r["received_at"]) for r in rejects) == failed
+    assert all(r["erreur"] for r in rejects)
