@@ -21,10 +21,23 @@ NO_AREA = "Zone cartographique introuvable"
 NOT_LOCATED = "Salle non localisée"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark a dimension for broadcast only when its row count is proven below the bound."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_POINTS = 5_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, weight: Column | None = None,
+                       max_weight: int = MAX_BROADCAST_POINTS) -> DataFrame:
+    """Mark a dimension for broadcast only when its size is proven below the bounds.
+
+    ``weight`` measures rows whose size varies (polygon points per boundary cell);
+    beyond either bound the join stays a shuffled equi-join.
+    """
+    measures = [F.count(F.lit(1)).alias("n")]
+    if weight is not None:
+        measures.append(F.coalesce(F.sum(weight), F.lit(0)).alias("w"))
+    stats = df.agg(*measures).collect()[0]
+    small = stats["n"] <= max_rows and (weight is None or stats["w"] <= max_weight)
+    return F.broadcast(df) if small else df
 
 
 def _sum0(col: str) -> Column:
@@ -74,7 +87,7 @@ def area_by_point(points: DataFrame, boundaries: DataFrame, cell: float = 1.0) -
         "address_key", "lng", "lat",
         F.floor(F.col("lng") / cell).alias("cx"), F.floor(F.col("lat") / cell).alias("cy"),
     )
-    cells = broadcast_if_small(boundary_cells(boundaries, cell))
+    cells = broadcast_if_small(boundary_cells(boundaries, cell), weight=F.size(F.flatten(F.col("rings"))))
     cand = pts.join(cells, ["cx", "cy"]).filter(
         F.col("lng").between(F.col("min_lng"), F.col("max_lng"))
         & F.col("lat").between(F.col("min_lat"), F.col("max_lat"))
