@@ -81,7 +81,7 @@ def publish_table(stream: DataFrame, name: str, checkpoint: str, out: str | None
     def write(batch: DataFrame, epoch_id: int) -> None:
         path = f"{out}/epoch={epoch_id}"
         batch.write.mode("overwrite").parquet(path)
-        batch.sparkSession.read.parquet(path).createOrReplaceGlobalTempView(name)
+        batch.sparkSession.read.schema(batch.schema).parquet(path).createOrReplaceGlobalTempView(name)
 
     return (
         stream.writeStream.outputMode("complete")
