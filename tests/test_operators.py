@@ -212,3 +212,17 @@ def test_split_is_stable_under_repartitioning(spark, sf001):
     assert a == b
     share = sum(v for k, v in a.items() if k[-1] == "train") / sum(a.values())
     assert abs(share - 0.8) <= 0.01
+
+
+def test_broadcast_guard_falls_back_beyond_its_bounds(spark):
+    dims = spark.createDataFrame([(i, [[{"lng": 0.0, "lat": 0.0}] * 3]) for i in range(5)],
+                                 "k int, rings array<array<struct<lng double, lat double>>>")
+    weight = F.size(F.flatten(F.col("rings")))
+
+    def broadcast_hinted(df):
+        return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+    assert broadcast_hinted(G.broadcast_if_small(dims, max_rows=10))
+    assert not broadcast_hinted(G.broadcast_if_small(dims, max_rows=4))
+    assert not broadcast_hinted(G.broadcast_if_small(dims, max_rows=10, weight=weight, max_weight=14))
+    assert broadcast_hinted(G.broadcast_if_small(dims, max_rows=10, weight=weight, max_weight=15))
