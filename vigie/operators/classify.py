@@ -209,15 +209,34 @@ def block_terms(tokenized: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def fit_vocabularies(tokenized_train: DataFrame, min_df: int = MIN_DF) -> DataFrame:
-    """Per block: terms in at least ``min_df`` documents, capped by largest total count."""
+def fit_vocabularies(tokenized_train: DataFrame, min_df: int = MIN_DF, caps: dict[str, int] | None = None) -> DataFrame:
+    """Per block: terms in at least ``min_df`` documents, capped by largest total count.
+
+    The cap is applied without sorting the vocabulary: a small histogram of total
+    counts gives each block's cutoff count, every term above it is kept, and only
+    the terms tied at the cutoff are ordered (by term) to fill the remaining places.
+    """
+    caps = caps or {name: cap for name, _, cap in BLOCKS}
+    cap_col = F.coalesce(*[F.when(F.col("block") == b, F.lit(c)) for b, c in caps.items()])
     terms = block_terms(tokenized_train, [])
     stats = terms.groupBy("block", "term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total_count"))
     kept = stats.filter(F.col("df") >= min_df)
-    cap = F.when(F.col("block") == "trigram", F.lit(BLOCKS[2][2])).otherwise(F.lit(BLOCKS[0][2]))
-    w = Window.partitionBy("block").orderBy(F.desc("total_count"), F.asc("term"))
-    ranked = kept.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= max(c for _, _, c in BLOCKS))
-    return ranked.filter(F.col("_r") <= cap).select("block", "term", "df", F.col("total_count").cast("bigint"))
+    hist = kept.groupBy("block", "total_count").agg(F.count(F.lit(1)).alias("_terms"))
+    above = Window.partitionBy("block").orderBy(F.desc("total_count")).rowsBetween(Window.unboundedPreceding, -1)
+    cum = hist.select(
+        "block", "total_count", "_terms", F.coalesce(F.sum("_terms").over(above), F.lit(0)).alias("_before")
+    ).withColumn("_cap", cap_col)
+    # The cutoff is the count at which the cap is reached; blocks under their cap keep everything.
+    cut = cum.filter((F.col("_before") < F.col("_cap")) & (F.col("_before") + F.col("_terms") >= F.col("_cap"))).select(
+        "block", F.col("total_count").alias("_cut"), (F.col("_cap") - F.col("_before")).alias("_room")
+    )
+    marked = kept.join(F.broadcast(cut), "block", "left")
+    clear = marked.filter(F.col("_cut").isNull() | (F.col("total_count") > F.col("_cut")))
+    tied = marked.filter(F.col("total_count") == F.col("_cut"))
+    tie_rank = F.row_number().over(Window.partitionBy("block").orderBy("term"))
+    filled = tied.withColumn("_r", tie_rank).filter(F.col("_r") <= F.col("_room"))
+    cols = ["block", "term", "df", F.col("total_count").cast("bigint").alias("total_count")]
+    return clear.select(*cols).unionByName(filled.select(*cols))
 
 
 def tfidf_weights(tokenized_train: DataFrame, vocab: DataFrame) -> DataFrame:
