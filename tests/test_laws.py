@@ -15,7 +15,6 @@ from vigie.plans import streams as PS
 from vigie.session import fresh_dir
 from vigie.sources.letters import read_lines, read_success
 from vigie.sources.posts import topic_table
-from vigie.sources.tables import read_table
 from vigie.streaming import indicators as I
 from vigie.streaming.messages import parse_messages
 from vigie.streaming.runner import run_append
