@@ -237,3 +237,22 @@ def test_vocabulary_cap_keeps_the_most_frequent_terms(spark):
     capped = C.fit_vocabularies(rows, min_df=3, caps={"unigram": 3, "bigram": 10, "trigram": 10}).collect()
     assert sorted(r["term"] for r in capped) == ["a", "b", "c"]
     assert len(C.fit_vocabularies(rows, min_df=3, caps={"unigram": 1, "bigram": 1, "trigram": 1}).collect()) == 1
+
+
+def test_running_counts_split_a_hot_event_time(spark):
+    # Invented scored rows: one event time holds most rows, so it fills several quantiles.
+    hot = [(f"{i:04d}", "u", "t", TS, 1.0 if i % 3 else 0.0) for i in range(300)]
+    cold = [(f"c{i}", "u", "t", TS + dt.timedelta(seconds=i + 1), 0.0 if i % 2 else 1.0) for i in range(40)]
+    nulls = [(None, "u", "t", TS, 1.0), ("x", "u", "t", None, 1.0)]
+    scored = spark.createDataFrame(hot + cold + nulls,
+                                   "tweet_id string, user string, text string, event_time timestamp, predicted_sentiment double")
+    got = [(r["seq"], r["tweet_id"], r["cum_positives"], r["cum_negatives"])
+           for r in P.cumulative_sentiment(scored, buckets=16).orderBy("seq").collect()]
+    ordered = sorted((r for r in hot + cold + nulls if r[3] is not None),
+                     key=lambda r: (r[3], r[0] is not None, r[0] or "", r[4]))
+    want, pos, neg = [], 0, 0
+    for i, r in enumerate(ordered, 1):
+        pos += r[4] == 1.0
+        neg += r[4] == 0.0
+        want.append((i, r[0], pos, neg))
+    assert got == want
