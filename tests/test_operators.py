@@ -247,7 +247,7 @@ def test_running_counts_split_a_hot_event_time(spark):
     scored = spark.createDataFrame(hot + cold + nulls,
                                    "tweet_id string, user string, text string, event_time timestamp, predicted_sentiment double")
     got = [(r["seq"], r["tweet_id"], r["cum_positives"], r["cum_negatives"])
-           for r in P.cumulative_sentiment(scored, buckets=16).orderBy("seq").collect()]
+           for r in P.cumulative_sentiment(scored).orderBy("seq").collect()]
     ordered = sorted((r for r in hot + cold + nulls if r[3] is not None),
                      key=lambda r: (r[3], r[0] is not None, r[0] or "", r[4]))
     want, pos, neg = [], 0, 0

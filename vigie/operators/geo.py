@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vigie.functions.geometry import bounding_box, contains_point
 from vigie.functions.venues import department_from_postcode, postal_code
-from vigie.operators.common import top_k, top_k_per_group
+from vigie.operators.common import broadcast_if_small, top_k, top_k_per_group
 
 KM_TOTAL = "decimal(28,4)"
 LEVELS = ("department", "region")
@@ -21,23 +21,6 @@ NO_AREA = "Zone cartographique introuvable"
 NOT_LOCATED = "Salle non localisée"
 
 
-MAX_BROADCAST_ROWS = 100_000
-MAX_BROADCAST_POINTS = 5_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, weight: Column | None = None,
-                       max_weight: int = MAX_BROADCAST_POINTS) -> DataFrame:
-    """Mark a dimension for broadcast only when its size is proven below the bounds.
-
-    ``weight`` measures rows whose size varies (polygon points per boundary cell);
-    beyond either bound the join stays a shuffled equi-join.
-    """
-    measures = [F.count(F.lit(1)).alias("n")]
-    if weight is not None:
-        measures.append(F.coalesce(F.sum(weight), F.lit(0)).alias("w"))
-    stats = df.agg(*measures).collect()[0]
-    small = stats["n"] <= max_rows and (weight is None or stats["w"] <= max_weight)
-    return F.broadcast(df) if small else df
 
 
 def _sum0(col: str) -> Column:

@@ -7,16 +7,15 @@ event_time, predicted_sentiment``).  Every aggregate runs in Spark with partial
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigie.functions import sentiment as S
 from vigie.functions.common import explode_rows
 from vigie.functions.text import clean_post_text, extract_entities
 from vigie.operators.common import top_k, top_k_per_group, with_share
+from vigie.operators.ordering import running_totals
 
 PRED = "predicted_sentiment"
 
@@ -213,79 +212,25 @@ def post_kpis(scored: DataFrame, threshold: float = 0.35) -> DataFrame:
     )
 
 
-def _hot_splits(rows: DataFrame, hot: list[int], parts: int, sample_rows: int = 20_000) -> list[str]:
-    """tweet_id boundaries that split the rows of very frequent event times into ``parts`` ranges.
-
-    A bounded sample of those rows is enough to place the boundaries; every row
-    is still kept and counted.
-    """
-    if not hot:
-        return []
-    hot_rows = rows.filter(F.col("_t").isin(hot)).select("tweet_id")
-    ids = sorted(r[0] for r in hot_rows.sample(fraction=1.0, seed=7).limit(sample_rows).collect() if r[0] is not None)
-    if len(ids) < parts:
-        return []
-    return sorted(set(ids[len(ids) * i // parts] for i in range(1, parts)))
-
-
-def cumulative_sentiment(scored: DataFrame, buckets: int = 64) -> DataFrame:
+def cumulative_sentiment(scored: DataFrame) -> DataFrame:
     """Running positives, negatives, total and positive ratio, post by post in time order.
 
-    A window without a partition would put every row in one task.  Instead the
-    time axis is cut into ``buckets`` ranges at approximate quantiles; an event
-    time that fills several quantiles by itself is cut again by tweet_id ranges.
-    Each range is totalled, the small table of totals is prefix-summed, and the
-    row window runs inside each range starting from its offset.
+    Rows without an event time have no place in that order and are left out.
     """
-    rows = scored.filter(F.col("event_time").isNotNull()).withColumn("_t", F.unix_micros("event_time"))
-    quantiles = rows.approxQuantile("_t", [i / buckets for i in range(1, buckets)], 1.0 / (buckets * 20))
-    repeats = Counter(int(q) for q in quantiles)
-    cuts = sorted(repeats)
-    hot = sorted(v for v, n in repeats.items() if n > 1)
-    splits = _hot_splits(rows, hot, max(repeats.values(), default=1) + 1)
-    bound = F.array(*[F.lit(int(c)) for c in cuts]) if cuts else F.array().cast("array<bigint>")
-    id_bound = F.array(*[F.lit(v) for v in splits]) if splits else F.array().cast("array<string>")
-    # A hot time is itself a cut, so its bucket starts with it: its rows take the tweet_id ranges
-    # 0..len(splits), and the later rows of the same bucket come after all of them.
-    sub = F.when(F.col("_t").isin(hot) if hot else F.lit(False),
-                 F.size(F.filter(id_bound, lambda b: b <= F.coalesce(F.col("tweet_id"), F.lit(""))))
-                 ).otherwise(F.lit(len(splits) + 1))
-    tagged = (
-        rows.withColumn("_bucket", F.size(F.filter(bound, lambda b: b <= F.col("_t"))))
-        .withColumn("_sub", sub)
-        .withColumn("_pos", S.is_positive(F.col(PRED)).cast("long"))
-        .withColumn("_neg", S.is_negative(F.col(PRED)).cast("long"))
-    )
-    totals = tagged.groupBy("_bucket", "_sub").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_pos").alias("_np"), F.sum("_neg").alias("_nn")
-    )
-    before = Window.orderBy("_bucket", "_sub").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_bucket", "_sub",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_o_n"),
-        F.coalesce(F.sum("_np").over(before), F.lit(0)).alias("_o_p"),
-        F.coalesce(F.sum("_nn").over(before), F.lit(0)).alias("_o_m"),
-    )
-    order = [F.col("event_time"), F.col("tweet_id"), F.col(PRED), F.col("user"), F.col("text")]
-    part = Window.partitionBy("_bucket", "_sub").orderBy(*order)
-    running = part.rowsBetween(Window.unboundedPreceding, 0)
-    # The offsets table has one row per range, a number bounded by the parameters, so it is broadcast.
-    joined = tagged.join(F.broadcast(offsets), ["_bucket", "_sub"])
-    out = joined.select(
-        (F.col("_o_n") + F.row_number().over(part)).alias("seq"),
-        "tweet_id",
-        "event_time",
-        (F.col("_o_p") + F.sum("_pos").over(running)).alias("cum_positives"),
-        (F.col("_o_m") + F.sum("_neg").over(running)).alias("cum_negatives"),
-    )
-    return out.select(
-        F.col("seq").cast("bigint"),
-        "tweet_id",
-        "event_time",
-        F.col("cum_positives").cast("bigint"),
-        F.col("cum_negatives").cast("bigint"),
-        F.col("seq").cast("bigint").alias("cum_total"),
-        (F.col("cum_positives") / F.col("seq")).cast("double").alias("positive_ratio"),
+    rows = scored.filter(F.col("event_time").isNotNull()).select("event_time", "tweet_id", PRED, "user", "text")
+    running = running_totals(
+        rows,
+        ["event_time", "tweet_id", PRED, "user", "text"],
+        {
+            "cum_total": F.lit(1),
+            "cum_positives": S.is_positive(F.col(PRED)).cast("long"),
+            "cum_negatives": S.is_negative(F.col(PRED)).cast("long"),
+        },
+        "cumulative_sentiment",
+    )
+    return running.select(
+        F.col("cum_total").alias("seq"), "tweet_id", "event_time", "cum_positives", "cum_negatives", "cum_total",
+        (F.col("cum_positives") / F.col("cum_total")).alias("positive_ratio"),
     )
 
 

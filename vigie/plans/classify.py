@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigie.operators import classify as C
-from vigie.plans.streams import stream_posts
+from vigie.plans.streams import posts_from_files, stream_posts
 from vigie.session import fresh_dir
 from vigie.sources.posts import corpus_table, read_scored
 from vigie.streaming import scoring as SV
@@ -147,26 +147,20 @@ def score_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(out)
 
 
-def _service(spark: SparkSession, records_folder: str, model_path: str, out: str, checkpoint: str,
-             files_per_batch: int | None = None, every: str = "10 seconds", file_glob: str = "post_stream.parquet",
-             drain: bool = False):
-    posts = stream_posts(spark, records_folder, files_per_batch, file_glob)
-    return SV.start_service(posts, load_model(model_path), out, checkpoint, every=every, drain=drain)
-
-
 def stream_scoring_service(spark: SparkSession, folder: str) -> DataFrame:
     """The serving job: load the saved model, append scored JSON every 10 s, read the folder back."""
     _, path = trained_model(spark, folder)
     out, checkpoint = fresh_dir(spark, "scoring/out"), fresh_dir(spark, "scoring/checkpoint")
-    SV.run_until_caught_up(_service(spark, folder, path, out, checkpoint))
+    SV.run_until_caught_up(SV.start_service(stream_posts(spark, folder), load_model(path), out, checkpoint))
     return read_scored(spark, out)
 
 
 def restartable_scoring(spark: SparkSession, records_folder: str, model_path: str,
-                        files_per_batch: int = 1, stop_after: int = 2, file_glob: str = "*.parquet") -> DataFrame:
+                        files_per_batch: int = 1, stop_after: int = 2) -> DataFrame:
     """Score with a per-batch limit, stop after some batches, restart from the checkpoint, finish."""
     out, checkpoint = fresh_dir(spark, "restart/out"), fresh_dir(spark, "restart/checkpoint")
-    first = _service(spark, records_folder, model_path, out, checkpoint, files_per_batch, "1 second", file_glob)
+    posts, model = posts_from_files(spark, records_folder, files_per_batch), load_model(model_path)
+    first = SV.start_service(posts, model, out, checkpoint, every="1 second")
     try:
         deadline = time.time() + 600
         while time.time() < deadline:
@@ -176,8 +170,7 @@ def restartable_scoring(spark: SparkSession, records_folder: str, model_path: st
             time.sleep(0.5)
     finally:
         first.stop()
-    second = _service(spark, records_folder, model_path, out, checkpoint, files_per_batch, "1 second", file_glob,
-                      drain=True)
+    second = SV.start_service(posts, model, out, checkpoint, drain=True)
     second.awaitTermination()
     SV.report_progress(second)
     schema = "partition int, offset bigint, tweet_id string, user string, text string, event_time timestamp, predicted_sentiment double"

@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigie.session import fresh_dir
-from vigie.sources.posts import read_line_stream, read_topic_files, topic_spread, topic_table
+from vigie.sources.posts import FILES_PER_BATCH, read_line_stream, read_topic_files, topic_table, topic_table_path
 from vigie.streaming import indicators as I
 from vigie.streaming.messages import parse_messages, posts_from_lines
 from vigie.streaming.runner import PUBLISHED_DATABASE, append_result, complete_result, publish_table
 
-TOPIC_TABLE = "post_stream.parquet"
 
+def stream_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic table of a folder read as a stream from the beginning, typed."""
+    return posts_from_files(spark, topic_table_path(folder))
 
-def stream_posts(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, file_glob: str = TOPIC_TABLE
-) -> DataFrame:
-    """The topic records of a folder read as a stream from the beginning, typed."""
-    spread = topic_spread(spark, folder, file_glob)
-    return parse_messages(read_topic_files(spark, folder, file_glob, max_files_per_trigger, spread=spread))
+
+def posts_from_files(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Topic records landed under ``path``, read as a stream and typed."""
+    return parse_messages(read_topic_files(spark, path, max_files_per_trigger))
 
 
 def parse_post_stream(spark: SparkSession, folder: str) -> DataFrame:

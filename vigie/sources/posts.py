@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from vigie.sources.tables import spread_if_narrow, table_path
+from vigie.sources.tables import table_path
 
 # Headerless corpus columns, in file order.
 CORPUS_SCHEMA = T.StructType(
@@ -44,6 +44,9 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 
+# Files that one micro-batch takes at most, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
 # Message fields inside a record's value.
 MESSAGE_DDL = "sentiment STRING, tweet_id STRING, date STRING, user STRING, text STRING, produced_at STRING"
 
@@ -55,7 +58,7 @@ def read_posts_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def corpus_table(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus as a typed table, read with its fixed schema."""
-    return spread_if_narrow(spark.read.schema(CORPUS_SCHEMA).parquet(table_path(folder, "post_corpus")))
+    return spark.read.schema(CORPUS_SCHEMA).parquet(table_path(folder, "post_corpus"))
 
 
 def read_scored(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
@@ -64,7 +67,7 @@ def read_scored(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
 
 
 def scored_table(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_if_narrow(read_scored(spark, table_path(folder, "scored_posts"), fmt="parquet"))
+    return read_scored(spark, table_path(folder, "scored_posts"), fmt="parquet")
 
 
 def read_line_stream(spark: SparkSession, path: str, fmt: str = "text", **options: str) -> DataFrame:
@@ -101,32 +104,22 @@ def read_topic(
 
 
 def read_topic_files(
-    spark: SparkSession,
-    folder: str,
-    file_glob: str = "*",
-    max_files_per_trigger: int | None = None,
-    fmt: str = "parquet",
-    spread: int | None = None,
+    spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH, fmt: str = "parquet"
 ) -> DataFrame:
-    """Topic records landed as files in a folder, read as a stream with the topic layout.
+    """Topic records landed as files under ``path``, read as a stream with the topic layout."""
+    reader = spark.readStream.schema(TOPIC_SCHEMA).format(fmt)
+    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)).load(path)
+
 
-    ``spread`` round-robins each micro-batch over that many tasks before decoding,
-    for folders whose files are too few to keep every core busy.
+def topic_table_path(folder: str) -> str:
+    """The topic table for a stream reader, which takes folders and patterns but no single file.
+
+    The braces make the name a pattern, so it finds the table stored as one file
+    as well as a folder of part files.
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA).format(fmt).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.load(folder)
-    return stream.repartition(spread) if spread else stream
+    return f"{folder.rstrip('/')}/{{post_stream.parquet}}"
 
 
 def topic_table(spark: SparkSession, folder: str) -> DataFrame:
     """The topic records as a batch table."""
-    return spread_if_narrow(spark.read.schema(TOPIC_SCHEMA).parquet(table_path(folder, "post_stream")))
-
-
-def topic_spread(spark: SparkSession, folder: str, file_glob: str) -> int | None:
-    """How many tasks a stream over these files should spread to, or None when the files suffice."""
-    cores = spark.sparkContext.defaultParallelism
-    files = spark.read.schema(TOPIC_SCHEMA).option("pathGlobFilter", file_glob).parquet(folder)
-    return cores if files.rdd.getNumPartitions() < cores else None
+    return spark.read.schema(TOPIC_SCHEMA).parquet(table_path(folder, "post_stream"))

@@ -4,29 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vigie.session import fresh_dir
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one table; Catalyst prunes columns and pushes filters into the scan.
-
-    ``spread`` is for fact tables whose rows carry per-row parsing work: see
-    ``spread_if_narrow``.
-    """
-    df = spark.read.parquet(table_path(folder, name))
-    return spread_if_narrow(df) if spread else df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one table; Catalyst prunes columns and pushes filters into the scan."""
+    return spark.read.parquet(table_path(folder, name))
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the session's cores when the scan yields fewer partitions.
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared folder and read it back.
 
-    A table stored as one large file or row group is read by one task, which
-    then does all the decoding alone.  Large tables split into many partitions
-    already and pass through unchanged, so no shuffle is added there.
+    Later steps then start from files that every executor can read, so a lost
+    executor repeats none of the work before this point.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    path = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
