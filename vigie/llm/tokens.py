@@ -7,7 +7,6 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,29 +15,32 @@ from tokenizers import Tokenizer
 # White space in Unicode's sense.  Python's \s has four control characters more.
 _SPACE = r"\t-\r \x85\xa0  -     　"
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz" + "".join(map(chr, {*range(0xC0, 0x100)} - {0xD7, 0xF7}))
-#: A plain word, or anything else up to the next white space; white space goes with what follows it.
-_PIECE = re.compile(f"(?: ?[{_LETTERS}]++(?=[.,{_SPACE}]|\\Z))|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: ASCII punctuation but the apostrophe, which tokenizers treat in ways of their own.
+_STOPS = re.escape("!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")
+#: A line feed before a plain word, a plain word, or anything else up to the next white space.
+_PIECE = re.compile(f"\n(?=[{_LETTERS}])| ?[{_LETTERS}]++(?=[{_STOPS}{_SPACE}]|\\Z)|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _PLAIN = re.compile(f" ?[{_LETTERS}]+")
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Encodes texts as little-endian 32-bit token ids.
 
     The tokenizers used here never join characters across the start of a run of
-    white space, nor a letter with punctuation after it.  So a text's ids are those
-    of its words, each taken with the white space before it.  Most words occur again
-    and again, so the encoder remembers the ids of recent ones, in two generations of
-    ``remembered`` words: when the younger is full it replaces the older, and words
-    still in use move back to it.
+    white space, nor a letter with punctuation after it, nor a single line feed with
+    a letter after it.  So a text's ids are those of its words, each taken with the
+    white space before it.  Most words occur again and again, so the encoder is a
+    dictionary of the recent ones' ids.  It has two generations of ``remembered``
+    words: when the younger is full it replaces the older, and words still in use
+    move back to it.
     """
 
     def __init__(self, tokenizer_file: str, remembered: int = 600_000):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
         self.spelling = {ord(c): self._spelled(c) for c in _LETTERS}
         self.spelling[ord(" ")] = self._spelled(" a").removesuffix(self._spelled("a"))
         self.remembered = remembered
-        self.ids: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def _spelled(self, word: str) -> str:
@@ -46,28 +48,23 @@ class WordEncoder:
         normal = self.tokenizer.normalizer.normalize_str(word) if self.tokenizer.normalizer else word
         return self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)[0][0]
 
-    def _encode_new(self, pieces: list[str]) -> None:
-        """Plain words go straight to the model, which takes a fifth of the time; letters are spelled one by one."""
-        others = []
-        for piece in pieces:
-            if _PLAIN.fullmatch(piece):
-                tokens = self.model.tokenize(piece.translate(self.spelling))
-                self.ids[piece] = array("I", [token.id for token in tokens]).tobytes()
+    def __missing__(self, piece: str) -> bytes:
+        found = self.older.get(piece)
+        if found is None:
+            if _PLAIN.fullmatch(piece):  # straight to the model, which takes a fifth of the time
+                ids = [token.id for token in self.model.tokenize(piece.translate(self.spelling))]
             else:
-                others.append(piece)
-        for piece, encoded in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False), strict=True):
-            self.ids[piece] = array("I", encoded.ids).tobytes()
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text.  A null text counts as empty."""
-        if len(self.ids) > self.remembered:
-            self.ids, self.older = {}, self.ids
-        split = [_PIECE.findall(text or "") for text in texts]
-        missing = set(chain.from_iterable(split)).difference(self.ids)
-        unknown = [piece for piece in missing if piece not in self.older]
-        self.ids.update((piece, self.older[piece]) for piece in missing if piece in self.older)
-        self._encode_new(unknown)
-        return [b"".join(map(self.ids.__getitem__, pieces)) for pieces in split]
+                ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            found = array("I", ids).tobytes()
+        self[piece] = found
+        return found
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text.  A null text counts as empty."""
+        if len(self) > self.remembered:
+            self.older = dict(self)
+            self.clear()
+        return b"".join(map(self.__getitem__, _PIECE.findall(text or "")))
 
 
 @lru_cache(maxsize=1)
@@ -85,7 +82,7 @@ def encoded_batches(
     for batch in batches:
         for start in range(0, batch.num_rows, texts_at_once):
             part = batch.slice(start, texts_at_once)
-            yield part, [ids + end for ids in encoder.encode(part.column("text").to_pylist())]
+            yield part, [encoder.encode(text) + end for text in part.column("text").to_pylist()]
 
 
 def id_lists(encoded: list[bytes]) -> pa.ListArray:
