@@ -10,6 +10,7 @@ task looks up the places of its own.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,7 +27,7 @@ from vigie.sources.tables import stored
 SEQUENCE_TOKENS = 1024
 #: The count of earlier pieces, by task and length, is broadcast up to this size (about 50 MB).
 ROWS_TO_BROADCAST = 1_000_000
-PIECES = "part int, doc_id long, piece int, start long, length long, nth long, tokens array<int>"
+PIECES = "part int, doc_id long, piece int, start long, length long, nth long, ids_crc32 long, tokens array<int>"
 
 
 @dataclass(frozen=True)
@@ -152,7 +153,7 @@ def encode_pieces(
 
     Only documents longer than ``size`` are cut, and all their pieces but the first
     are full.  A null text counts as empty.  ``nth`` numbers the pieces of a length
-    within one task's ``part``.
+    within one task's ``part``.  The checksum is over the ids as little-endian 32-bit integers.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,14 +170,14 @@ def encode_pieces(
             for i, n in enumerate(length):
                 nth[i] = seen[n]
                 seen[n] += 1
-            tokens = id_lists([encoded[r][4 * a : 4 * (a + n)] for r, _, a, n in pieces])
+            ids = [encoded[r][4 * a : 4 * (a + n)] for r, _, a, n in pieces]
             source = pa.array(row)
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column("part").take(source), rows.column("doc_id").take(source), pa.array(piece, pa.int32()),
-                    pa.array(start), pa.array(length), pa.array(nth), tokens,
+                    pa.array(start), pa.array(length), pa.array(nth), pa.array(map(zlib.crc32, ids), pa.int64()), id_lists(ids),
                 ],
-                names=["part", "doc_id", "piece", "start", "length", "nth", "tokens"],
+                names=["part", "doc_id", "piece", "start", "length", "nth", "ids_crc32", "tokens"],
             )
 
     rows = docs.select(F.spark_partition_id().alias("part"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

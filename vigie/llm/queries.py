@@ -54,7 +54,7 @@ def token_positions(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
     pieces = packing.encode_pieces(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), END_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", token_store.ids_crc32("tokens")).drop("tokens"))
+    return packing.pack(pieces.drop("tokens"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
