@@ -151,7 +151,9 @@ def drop_shared_lines(docs: DataFrame, index: LineIndex, id_col: str = "doc_id",
     """
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     text, doc_id = F.col("row")[text_col], F.col("row")[id_col]
-    places = rows.select(doc_id.alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.posexplode(_lines(text)).alias("at", "line"))
+    # The hash is taken before the text is split: else each line would carry the whole text along.
+    texts = rows.select(doc_id.alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    places = texts.select("doc_id", "text_hash", F.posexplode(_lines(F.col("text"))).alias("at", "line"))
     lines = _may_be_shared(_keyed(places.withColumn("line", _plain(F.col("line")))), index)
     shared = index.counts.where(F.col("documents") >= LEAST_DOCUMENTS)
     lost = lines.join(shared, ["a", "b"]).where(~F.col("doc_id").eqNullSafe(F.col("keep_id")))
