@@ -8,7 +8,7 @@ prefix is extended, and pairs of neighbouring shingles are indexed instead.  Eve
 candidate is verified on the whole sets.
 
 Documents with equal sets form one node, and only nodes are compared.  Documents that share an
-index entry are first compared with one of them, in a few rounds.  Those that this leaves in different groups
+index entry are first compared with one of them.  Those that this leaves in different groups
 are compared with each other, so that a large group of near copies costs about one
 comparison per document and no link between groups is missed.
 """
@@ -37,8 +37,9 @@ MAX_FREQUENT = 1 << 20
 ROWS_TO_BROADCAST = 1_000_000
 SKETCH_BITS = 512
 SKETCH = [f"sketch_{i}" for i in range(SKETCH_BITS // 64)]
-#: How often the documents of an entry are compared with one of them before the rest are compared with each other.
-STAR_ROUNDS = 2
+#: Sets with more shingles than this have a second, wider sketch, as the first tells little about them.
+LARGE_SET = 2000
+WIDE_SKETCH_BITS = 8192
 
 
 @dataclass(frozen=True)
@@ -90,9 +91,9 @@ def _node(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes())
 
 
-def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """For each of ``SKETCH_BITS`` cells, whether an odd number of shingles falls in it."""
-    odd = np.bincount((shingles >> np.uint64(7)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+def _sketch(shingles: np.ndarray, cells: int = SKETCH_BITS) -> np.ndarray:
+    """For each of so many cells, whether an odd number of shingles falls in it."""
+    odd = np.bincount((shingles >> np.uint64(7)).astype(np.int64) % cells, minlength=cells) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
@@ -112,12 +113,14 @@ def _described(docs: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column("doc_id"), _signed(nodes), pa.array([len(s) for s in sets], pa.int64()),
-                    _lists([again, *[nothing] * (len(sets) - 1)]), *map(_signed, np.array([_sketch(s) for s in sets]).T.copy()),
+                    _lists([again, *[nothing] * (len(sets) - 1)]),
+                    _lists([_sketch(s, WIDE_SKETCH_BITS) if len(s) > LARGE_SET else nothing for s in sets]),
+                    *map(_signed, np.array([_sketch(s) for s in sets]).T.copy()),
                 ],
-                names=["doc_id", "node", "n_shingles", "repeated", *SKETCH],
+                names=["doc_id", "node", "n_shingles", "repeated", "wide", *SKETCH],
             )
 
-    schema = ", ".join(["doc_id long, node long, n_shingles long, repeated array<long>", *[f"{c} long" for c in SKETCH]])
+    schema = ", ".join(["doc_id long, node long, n_shingles long, repeated array<long>, wide array<long>", *[f"{c} long" for c in SKETCH]])
     return stored(docs.mapInArrow(describe, schema), "ngram_join/documents")
 
 
@@ -142,8 +145,7 @@ def _indexed(docs: DataFrame, frequent: np.ndarray, similarity: Similarity) -> D
             )
 
     entries = stored(docs.mapInArrow(index, "signature long, node long"), "ngram_join/entries")
-    ends = entries.groupBy("signature").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    shared = stored(ends.where("first <> last").select("signature"), "ngram_join/shared")
+    shared = stored(entries.groupBy("signature").count().where("count > 1").select("signature"), "ngram_join/shared")
     return stored(entries.join(shared, "signature").distinct(), "ngram_join/index")
 
 
@@ -157,7 +159,9 @@ def _may_be_similar(percent: int) -> Column:
     return (a * 100 >= b * percent) & (b * 100 >= a * percent) & (apart * (100 + percent) <= (a + b) * (100 - percent))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified(
+    pairs: DataFrame, docs: DataFrame, nodes: DataFrame, wide: DataFrame, similarity: Similarity
+) -> DataFrame:
     """The pairs ``a, b`` of nodes whose whole sets are similar."""
     percent = similarity.percent
     known = pairs.join(nodes.alias("a"), F.col("a") == F.col("a.node")).join(nodes.alias("b"), F.col("b") == F.col("b.node"))
@@ -165,6 +169,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, similarity: S
         "a.node", F.col("b.node").alias("other"), "a.doc_id", F.col("b.doc_id").alias("other_doc_id"),
         (F.col("a.n_shingles") + F.col("b.n_shingles")).alias("sizes"),
     )
+    others = wide.select(F.col("node").alias("other"), F.col("wide").alias("other_wide"))
+    left = left.join(wide, "node", "left").join(others, "other", "left")
+    differing = F.zip_with("wide", "other_wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.coalesce(F.aggregate(differing, F.lit(0), lambda n, m: n + m), F.lit(0))
+    left = left.where(apart * (100 + percent) <= F.col("sizes") * (100 - percent)).drop("wide", "other_wide")
     left = stored(left, "ngram_join/pairs")
 
     wanted = left.select("doc_id").union(left.select("other_doc_id")).distinct()
@@ -175,7 +184,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, similarity: S
         for _, sets in grouped_sets(batches, similarity.width):
             yield pa.RecordBatch.from_arrays([_signed(np.array([_node(s) for s in sets], np.uint64)), _lists(sets)], names=["node", "shingles"])
 
-    sets = stored(texts.mapInArrow(read, "node long, shingles array<long>").dropDuplicates(["node"]), "ngram_join/sets")
+    sets = stored(texts.mapInArrow(read, "node long, shingles array<long>"), "ngram_join/sets")
     both = left.join(sets, "node").join(sets.select(F.col("node").alias("other"), F.col("shingles").alias("others")), "other")
     common = F.size(F.array_intersect("shingles", "others"))
     counted = both.select(F.col("node").alias("a"), F.col("other").alias("b"), "sizes", common.alias("common"))
@@ -184,19 +193,16 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, similarity: S
 
 def _undecided(index: DataFrame, links: DataFrame) -> DataFrame:
     """The entries whose nodes are not all linked yet, with each node's component."""
-    found = index.drop("component").join(connected_components(links), "node", "left")
+    found = index.join(connected_components(links), "node", "left")
     found = found.withColumn("component", F.coalesce("component", "node"))
     several = found.groupBy("signature").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
     return stored(found.join(several.select("signature"), "signature"), "ngram_join/undecided")
 
 
-def _with_centres(index: DataFrame, turn: int) -> DataFrame:
-    """Each entry's nodes with one of them, another one in each turn."""
-    order = F.struct(F.xxhash64(F.lit(turn), "node"), "node", "component")
-    centres = index.groupBy("signature").agg(F.min(order).alias("centre"))
-    return index.join(centres, "signature").where("component <> centre.component").select(
-        F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")
-    )
+def _with_centres(index: DataFrame) -> DataFrame:
+    """Each entry's nodes with the least of them."""
+    centres = index.groupBy("signature").agg(F.min("node").alias("a"))
+    return index.join(centres, "signature").where("node <> a").select("a", F.col("node").alias("b"))
 
 
 def _across(index: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -220,14 +226,16 @@ def similar_groups(
     facts = [F.first(c).alias(c) for c in ("n_shingles", *SKETCH)]
     nodes = stored(described.groupBy("node").agg(F.min("doc_id").alias("doc_id"), *facts), "ngram_join/nodes")
     index = _indexed(docs, _frequent(described), similarity)
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
-    seen = links
-    for turn in range(STAR_ROUNDS + 1):
-        index = _undecided(index, links)
-        pairs = _with_centres(index, turn) if turn < STAR_ROUNDS else _across(index, nodes, similarity)
-        pairs = stored(pairs.distinct().join(seen, ["a", "b"], "left_anti"), "ngram_join/candidates")
-        links = stored(links.union(_verified(pairs, docs, nodes, similarity)), "ngram_join/links")
-        seen = seen.union(pairs)
+    wide = described.where(F.size("wide") > 0).select("node", "wide").dropDuplicates(["node"])
+    wide = stored(wide, "ngram_join/wide")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return stored(_verified(pairs, docs, nodes, wide, similarity), "ngram_join/links")
+
+    with_centre = stored(_with_centres(index).distinct(), "ngram_join/candidates")
+    links = verified(with_centre)
+    across = _across(_undecided(index, links), nodes, similarity).distinct().join(with_centre, ["a", "b"], "left_anti")
+    links = links.union(verified(stored(across, "ngram_join/candidates")))
 
     grouped = described.join(connected_components(links), "node", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("component")
