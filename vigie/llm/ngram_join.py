@@ -8,7 +8,7 @@ prefix is extended, and pairs of neighbouring shingles are indexed instead.  Eve
 candidate is verified on the whole sets.
 
 Documents with equal sets form one node, and only nodes are compared.  Documents that share an
-index entry are first compared with one of them.  Those that this leaves in different groups
+index entry are first compared with one of them, twice.  Those that this leaves in different groups
 are compared with each other, so that a large group of near copies costs about one
 comparison per document and no link between groups is missed.
 """
@@ -146,7 +146,12 @@ def _indexed(docs: DataFrame, frequent: np.ndarray, similarity: Similarity) -> D
 
     entries = stored(docs.mapInArrow(index, "signature long, node long"), "ngram_join/entries")
     shared = stored(entries.groupBy("signature").count().where("count > 1").select("signature"), "ngram_join/shared")
-    return stored(entries.join(shared, "signature").distinct(), "ngram_join/index")
+    index = stored(entries.join(shared, "signature").distinct(), "ngram_join/index")
+    # Two similar documents share many entries; of entries with the same nodes one is enough.
+    nodes = [F.count("node"), F.min("node"), F.max("node"), F.bit_xor(F.xxhash64("node"))]
+    lists = index.groupBy("signature").agg(*[n.alias(f"list_{i}") for i, n in enumerate(nodes)]).where("list_0 > 1")
+    kept = lists.groupBy(*[f"list_{i}" for i in range(len(nodes))]).agg(F.min("signature").alias("signature"))
+    return stored(index.join(kept.select("signature"), "signature"), "ngram_join/lists")
 
 
 def _may_be_similar(percent: int) -> Column:
@@ -193,24 +198,31 @@ def _verified(
 
 def _undecided(index: DataFrame, links: DataFrame) -> DataFrame:
     """The entries whose nodes are not all linked yet, with each node's component."""
-    found = index.join(connected_components(links), "node", "left")
+    found = index.drop("component").join(connected_components(links), "node", "left")
     found = found.withColumn("component", F.coalesce("component", "node"))
     several = found.groupBy("signature").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
     return stored(found.join(several.select("signature"), "signature"), "ngram_join/undecided")
 
 
-def _with_centres(index: DataFrame) -> DataFrame:
-    """Each entry's nodes with the least of them."""
-    centres = index.groupBy("signature").agg(F.min("node").alias("a"))
-    return index.join(centres, "signature").where("node <> a").select("a", F.col("node").alias("b"))
+def _with_centres(index: DataFrame, order: Column) -> DataFrame:
+    """Each entry's nodes with the first of them, if they are in different components."""
+    centres = index.groupBy("signature").agg(F.min(F.struct(order.alias("order"), "node", "component")).alias("centre"))
+    apart = index.join(centres, "signature").where("component <> centre.component")
+    return apart.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
 
 
 def _across(index: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of an entry's nodes that are still in different components and can be similar."""
-    known = index.join(nodes.drop("doc_id"), "node")
+    """The pairs of an entry's nodes that are still in different components and can be similar.
+
+    Nodes with many common entries are paired at the least of them only.
+    """
+    entries = index.groupBy("node").agg(F.collect_list("signature").alias("entries"))
+    known = index.join(nodes.drop("doc_id"), "node").join(entries, "node")
     both = known.alias("a").join(known.alias("b"), F.col("a.signature") == F.col("b.signature"))
     apart = (F.col("a.component") != F.col("b.component")) & (F.col("a.node") < F.col("b.node"))
-    return both.where(apart & _may_be_similar(similarity.percent)).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    at_least = F.array_min(F.array_intersect("a.entries", "b.entries")) == F.col("a.signature")
+    found = both.where(apart & _may_be_similar(similarity.percent) & at_least)
+    return found.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
 
 def similar_groups(
@@ -232,10 +244,13 @@ def similar_groups(
     def verified(pairs: DataFrame) -> DataFrame:
         return stored(_verified(pairs, docs, nodes, wide, similarity), "ngram_join/links")
 
-    with_centre = stored(_with_centres(index).distinct(), "ngram_join/candidates")
-    links = verified(with_centre)
-    across = _across(_undecided(index, links), nodes, similarity).distinct().join(with_centre, ["a", "b"], "left_anti")
-    links = links.union(verified(stored(across, "ngram_join/candidates")))
+    # First all entries prefer the same centres, then each entry one of its own from a component that is left.
+    seen = links = docs.sparkSession.createDataFrame([], "a long, b long")
+    for order in (F.col("node"), F.xxhash64("signature", "component"), None):
+        index = _undecided(index, links)
+        pairs = _across(index, nodes, similarity) if order is None else _with_centres(index, order)
+        pairs = stored(pairs.distinct().join(seen, ["a", "b"], "left_anti"), "ngram_join/candidates")
+        links, seen = links.union(verified(pairs)), seen.union(pairs)
 
     grouped = described.join(connected_components(links), "node", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("component")
