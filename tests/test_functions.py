@@ -84,3 +84,10 @@ def test_address_key_and_city(spark):
 @pytest.mark.parametrize("code,dept", [("20100", "2A"), ("20200", "2B"), ("97400", "97"), (None, None)])
 def test_department_candidates(spark, code, dept):
     assert one(spark, venues.department_from_postcode, [code]) == [dept]
+
+
+def test_names_fold_alike_in_columns_and_parameters(spark):
+    letters = [chr(c) for c in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)) if chr(c).islower()]
+    rows = spark.createDataFrame([(f"a{c}b",) for c in [*letters, "NGUYỄN Thị"]], "name string")
+    for name, folded in rows.select("name", text.normalize_name(F.col("name"))).collect():
+        assert folded == text.normalize_name_text(name), name

@@ -128,3 +128,9 @@ def test_live_tables_are_queryable_while_running(spark, sf0001):
     finally:
         for q in queries.values():
             q.stop()
+
+
+def test_stream_reads_a_topic_table_of_several_files(spark, sf0001, tmp_path):
+    topic_table(spark, sf0001).repartition(3).write.parquet(f"{tmp_path}/post_stream.parquet")
+    for job in (PS.volume_by_window, PS.watermarked_alert_stream):
+        assert sorted(job(spark, str(tmp_path)).collect()) == sorted(job(spark, sf0001).collect())

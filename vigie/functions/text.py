@@ -65,7 +65,7 @@ def extract_entities(col: Column, marker: str, rule: str = "unicode") -> Column:
 def _fold_table() -> tuple[str, str]:
     """Precomposed Latin letters and the ASCII letter they decompose to (é -> e)."""
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(cp)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():
