@@ -90,16 +90,3 @@ def publish_table(stream: DataFrame, name: str, checkpoint: str, out: str | None
         .trigger(processingTime=every)
         .start()
     )
-
-
-def publish_memory_table(stream: DataFrame, name: str, checkpoint: str, mode: str = "complete",
-                         every: str = "2 seconds") -> StreamingQuery:
-    """Expose a running result as an in-memory table ``name`` (kept on the driver: small results only)."""
-    return (
-        stream.writeStream.outputMode(mode)
-        .format("memory")
-        .queryName(name)
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=every)
-        .start()
-    )
