@@ -201,7 +201,10 @@ def test_sentiment_report_sections_equal_their_jobs(spark, sf001):
     for r in PP.top_hashtags(spark, sf001).collect():
         assert tags[(r["hashtag"], "occurrences")] == float(r["occurrences"])
     sections = {r["section"] for r in report.select("section").distinct().collect()}
-    assert len(sections) == 10
+    assert len(sections) == 13
+    running = {(r["key"], r["measure"]): r["value"] for r in report.filter("section = 'cumulative_sentiment'").collect()}
+    assert running[(str(row["total"]), "cum_positives")] == float(row["positives"])
+    assert running[("1", "cum_total")] == 1.0
 
 
 def test_rejects_are_the_failed_attempts_of_pending_letters(spark, sf001):

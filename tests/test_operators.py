@@ -33,6 +33,22 @@ def test_recovery_order_and_rejects(spark):
     assert all(r["error"] for r in got if not r["ok"])
 
 
+def test_only_complete_json_is_recovered_and_the_last_of_repeated_keys_wins(spark):
+    # Invented answers: single quotes, text behind an object, an object inside a JSON string, repeated keys.
+    outs = ["{'a': 1}", '{"a": 1}] fin', '"{\\"a\\": 1}"', '{"a": 1, "b": "x", "a": null}', '{"a": 1}}', '\n{"a": 2}']
+    got = R.recover_records(responses(spark, outs)).orderBy("received_at").collect()
+    assert [r["method"] for r in got] == [None, "braces", None, "whole", None, "whole"]
+    assert [r["record"] for r in got] == [None, '{"a":1}', None, '{"a":null,"b":"x"}', None, '{"a":2}']
+
+
+def test_strings_that_look_like_referees_are_none(spark):
+    # Invented records: a list inside a string, an object inside a string, and a referee with a repeated key.
+    outs = ['{"arbitres": "[{\\"nom\\": \\"x\\"}]"}', '{"arbitres": ["{\\"nom\\": \\"x\\"}", {"nom": "y"}]}',
+            '{"arbitres": [{"nom": "y", "nom": "z"}]}']
+    got = R.normalize_records(R.recover_records(responses(spark, outs))).orderBy("received_at").collect()
+    assert [[a["nom"] for a in r["arbitres"]] for r in got] == [[], ["y"], ["z"]]
+
+
 def test_normalize_referees(spark):
     # Invented record: a number among the referees, padded strings, text amounts, an extra key.
     outs = ['{"fichier_pdf": "other.pdf", "date": "  01/02/2024 ", "arbitres": [1, {"km": "12,5 km", "nom": "  "}],'

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from vigie.sources.letters import list_documents
-from vigie.sources.match_tables import WIDE_COLUMNS, read_match_table, sniff_delimiter, write_match_table
+from vigie.sources.match_tables import WIDE_COLUMNS, first_match_table, read_match_table, sniff_delimiter, write_match_table
 from vigie.sources.posts import read_posts_csv
 
 
@@ -71,3 +71,20 @@ def test_writer_uses_fixed_order_semicolons_and_blank_fields(spark):
     fields = line.split(";")
     assert fields[1] == "01/02/2024" and '"Cup' in line and fields[0] == ""
     assert [tuple(r)[:5] for r in read_match_table(spark, folder).collect()] == [("", "01/02/2024", "", "", "Cup; A")]
+
+
+def test_line_breaks_survive_and_the_first_match_table_is_taken(spark):
+    folder = fresh()
+    paths = [os.path.join(folder, name) for name in ("missing", "empty.csv", "other.csv", "wide", "later")]
+    open(paths[1], "w").close()
+    with open(paths[2], "w", encoding="utf-8") as fh:
+        fh.write("date;competition\n1;2\n")
+    # Invented match rows: notes with both kinds of line break, and a table that comes too late.
+    df = spark.createDataFrame([("01/02/2024", "Cup", 'a\nb "c"\r\nd'), ("02/02/2024", "Cup", "")], "date string, competition string, notes string")
+    write_match_table(df, paths[3], sep=",")
+    write_match_table(df.limit(1), paths[4])
+    number, rows = first_match_table(spark, paths)
+    assert number == 4
+    assert sorted(map(tuple, rows.select("date", "competition", "notes").collect())) == sorted(map(tuple, df.collect()))
+    with pytest.raises(ValueError):
+        first_match_table(spark, paths[:3])

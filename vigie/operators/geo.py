@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vigie.functions.geometry import bounding_box, contains_point
 from vigie.functions.venues import department_from_postcode, postal_code
 from vigie.operators.common import broadcast_if_small, top_k, top_k_per_group
+from vigie.operators.ordering import running_totals
 
 KM_TOTAL = "decimal(28,4)"
 LEVELS = ("department", "region")
@@ -111,9 +112,18 @@ def resolve_areas(
 
 
 def facts_with_areas(facts: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Facts with their venue's area; addressless or unresolved facts get null area columns."""
-    areas = resolved.select("address_key", "department_code", "department_name", "region_code", "region_name")
-    return facts.join(areas, "address_key", "left")
+    """Facts with their venue's area; addressless or unresolved facts get null area columns.
+
+    Facts without an address have no area to find.  They are joined under a key of
+    their own each, which no venue has, so that they don't all meet in one task.
+    """
+    columns = ["department_code", "department_name", "region_code", "region_name"]
+    venue = [F.col("address_key").alias("_venue"), F.lit(0).cast("bigint").alias("_spread")]
+    areas = resolved.where("address_key <> ''").select(*venue, *columns)
+    spread = F.when(F.col("address_key") != "", F.lit(0)).otherwise(F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns]))
+    keyed = facts.withColumns({"_venue": F.col("address_key"), "_spread": spread.cast("bigint")})
+    rest = [c for c in facts.columns if c != "address_key"]
+    return keyed.join(areas, ["_venue", "_spread"], "left").select("address_key", *rest, *columns)
 
 
 def _by_level(located: DataFrame) -> DataFrame:
@@ -269,8 +279,9 @@ def location_anomalies(located: DataFrame, geocoded: DataFrame) -> DataFrame:
         )
     )
     both = missing.unionByName(unresolved)
-    order = Window.orderBy("host_group", "kind", "address_key")
-    return both.select(F.row_number().over(order).cast("int").alias("position"), "host_group", "kind", "address_key", "matches")
+    order = ["host_group", "kind", "address_key"]
+    numbered = running_totals(both, order, {"position": F.lit(1)}, "location_anomalies")
+    return numbered.select(F.col("position").cast("int"), "host_group", "kind", "address_key", "matches")
 
 
 def area_coverage(located: DataFrame, stats: DataFrame, anomalies: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from vigie.functions.venues import (
     postal_code,
 )
 from vigie.operators.common import top_k, top_k_per_group
+from vigie.operators.ordering import running_totals
 
 DEFAULT_SUBJECT = "Maëlis Vorandel"
 SLOTS = 5
@@ -333,3 +334,12 @@ def referee_activity_all(wide: DataFrame) -> DataFrame:
         F.min("match_date").alias("first_date"),
         F.max("match_date").alias("last_date"),
     )
+
+
+CHRONOLOGY = ["match_date", "time_minutes", "numero_rencontre", "competition", "home", "away", "venue", "role", "fee", "km"]
+
+
+def match_chronology(facts: DataFrame) -> DataFrame:
+    """All matches with their position, oldest first; undated ones, and unknown times within a day, lead."""
+    numbered = running_totals(facts, CHRONOLOGY, {"position": F.lit(1)}, "match_chronology")
+    return numbered.select(F.col("position").cast("bigint"), *facts.columns)

@@ -14,6 +14,7 @@ from vigie.plans.streams import posts_from_files, stream_posts
 from vigie.session import fresh_dir
 from vigie.sources.posts import corpus_table, read_scored
 from vigie.streaming import scoring as SV
+from vigie.streaming.runner import complete_result
 
 _MODELS: dict[tuple[str, str], tuple[PipelineModel, str]] = {}
 
@@ -35,13 +36,17 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def trained_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, str]:
-    """Fit once per session and corpus, save it, and share it between jobs."""
+def trained_model(spark: SparkSession, folder: str, refit: bool = False) -> tuple[PipelineModel, str]:
+    """The corpus's model and the path it is saved at, which stays the same while the application runs.
+
+    The first job that needs the model fits it.  ``refit`` fits it again on the corpus
+    as it is now and overwrites the saved one, which later jobs then use.
+    """
     key = (spark.sparkContext.applicationId, folder)
-    if key not in _MODELS:
+    if refit or key not in _MODELS:
         train_rows, _ = _prepared_parts(spark, folder)
         model = C.train(train_rows)
-        path = fresh_dir(spark, "models/sentiment")
+        path = _MODELS[key][1] if key in _MODELS else fresh_dir(spark, "models/sentiment")
         save_model(model, path)
         _MODELS[key] = (model, path)
     return _MODELS[key]
@@ -100,7 +105,7 @@ def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
     """The training job: fit on 80%, evaluate on 20%, gate on AUC; the fit saves the model, overwriting."""
-    trained_model(spark, folder)
+    trained_model(spark, folder, refit=True)
     # The held-out predictions feed the AUC and every metric; they are computed once.
     preds = _test_predictions(spark, folder).select("label", "probability", "prediction").persist(
         StorageLevel.MEMORY_AND_DISK
@@ -147,6 +152,13 @@ def score_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(out)
 
 
+def live_model_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the saved model on the topic, hour by hour; late posts update their hour."""
+    _, path = trained_model(spark, folder)
+    scored = SV.score_stream(stream_posts(spark, folder), load_model(path))
+    return complete_result(spark, SV.hourly_quality(scored), "live_model_quality")
+
+
 def stream_scoring_service(spark: SparkSession, folder: str) -> DataFrame:
     """The serving job: load the saved model, append scored JSON every 10 s, read the folder back."""
     _, path = trained_model(spark, folder)

@@ -82,6 +82,10 @@ def recent_matches(spark: SparkSession, folder: str) -> DataFrame:
     return M.recent_matches(subject_facts(spark, folder))
 
 
+def match_chronology(spark: SparkSession, folder: str) -> DataFrame:
+    return M.match_chronology(subject_facts(spark, folder))
+
+
 def facet_values(spark: SparkSession, folder: str) -> DataFrame:
     facts = subject_facts(spark, folder)
     items = read_table(spark, folder, "portfolio_items")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigie.functions.sentiment import display_label
 from vigie.operators import posts as P
 from vigie.sources.posts import corpus_table, scored_table
+from vigie.sources.tables import stored
 
 
 # --- labelled corpus -------------------------------------------------------
@@ -106,38 +110,62 @@ def cumulative_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return P.cumulative_sentiment(scored_table(spark, folder))
 
 
-def sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole report as one long table of (section, key, measure, value).
+def compact_scored_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The scoring job's output as few large Parquet files, each row once.
 
-    Each section is one of the report's jobs; the sections are computed by Spark
-    and stacked, so nothing is collected to the driver.
+    A replayed batch writes its rows again, equal in every column; all other rows stay.
     """
-    scored = scored_table(spark, folder)
-    profiles = P.user_profiles(scored)
+    return stored(scored_table(spark, folder).distinct().hint("rebalance"), "scored_compacted")
 
-    def section(name: str, df: DataFrame, key: str, measures: list[str]) -> DataFrame:
-        stacked = F.explode(
-            F.array(
-                *[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures]
-            )
-        )
-        return df.select(F.lit(name).alias("section"), F.col(key).cast("string").alias("key"), stacked.alias("m")).select(
-            "section", "key", "m.measure", "m.value"
-        )
 
-    parts = [
-        section("prediction_distribution", P.class_distribution(scored, "predicted_sentiment"), "predicted_sentiment", ["count", "percent"]),
-        section("sentiment_timeline", P.sentiment_timeline(scored), "bin_start", ["predictions", "positives", "negatives", "mean_prediction"]),
-        section("most_active_users", P.most_active_users(profiles), "user", ["rank", "posts", "mean_prediction"]),
-        section("most_positive_users", P.most_positive_users(profiles), "user", ["rank", "posts", "mean_prediction"]),
-        section("top_hashtags", P.top_entities(scored, "#", "hashtag", 20), "hashtag", ["rank", "occurrences"]),
-        section("top_mentions", P.top_entities(scored, "@", "mention", 15), "mention", ["rank", "occurrences"]),
-        section("word_frequencies", P.word_frequencies(scored).withColumn("k", F.concat_ws(":", "group", "word")), "k", ["rank", "occurrences"]),
-        section("activity_matrix", P.activity_matrix(scored), "minute", ["negatives", "positives"]),
-        section("alert_minutes", P.alert_minutes(scored), "minute", ["posts", "positive_ratio", "alert"]),
-        section("post_kpis", P.post_kpis(scored).withColumn("k", F.lit("all")), "k", ["total", "positives", "negatives", "positive_percent", "distinct_users", "distinct_hashtags", "distinct_mentions", "span_seconds", "posts_per_second", "alert_minutes"]),
+def _as_number(rows: DataFrame, column: str) -> Column:
+    if isinstance(rows.schema[column].dataType, T.TimestampType):
+        return F.unix_micros(column) / 1e6
+    return F.col(column).cast("double")
+
+
+def _as_key(rows: DataFrame, column: str) -> Column:
+    if isinstance(rows.schema[column].dataType, T.TimestampType):
+        return F.date_format(F.to_utc_timestamp(column, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
+    return F.col(column).cast("string")
+
+
+def _section(name: str, rows: DataFrame, *key: str) -> DataFrame:
+    """One row per key and column that is neither text nor in the key."""
+    measures = [
+        F.struct(F.lit(f.name).alias("measure"), _as_number(rows, f.name).alias("value"))
+        for f in rows.schema if f.name not in key and not isinstance(f.dataType, T.StringType)
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    keyed = rows.select(F.concat_ws(":", *[_as_key(rows, k) for k in key]).alias("key"), F.explode(F.array(*measures)).alias("m"))
+    return keyed.select(F.lit(name).alias("section"), "key", "m.measure", "m.value")
+
+
+def sentiment_report_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole report as one long table of ``section, key, measure, value``.
+
+    Each section is one of the report's jobs.  Times are seconds since 1970 in values and
+    UTC text in keys.
+    """
+    scored = scored_table(spark, folder)
+    profiles = stored(P.user_profiles(scored), "report/user_profiles")
+    sections = [
+        _section("classes", P.class_distribution(load_scored_posts(spark, folder), "sentiment_label"), "sentiment_label"),
+        _section("sentiment_timeline", P.sentiment_timeline(scored), "bin_start"),
+        _section("cumulative_sentiment", P.cumulative_sentiment(scored), "seq"),
+        _section("most_active_users", P.most_active_users(profiles), "user"),
+        _section("most_positive_users", P.most_positive_users(profiles), "user"),
+        _section("user_profiles", profiles.where("active"), "user"),
+        _section("top_hashtags", P.top_entities(scored, "#", "hashtag", 20), "hashtag"),
+        _section("hashtags_by_sentiment", P.hashtags_by_sentiment(scored), "class", "hashtag"),
+        _section("top_mentions", P.top_entities(scored, "@", "mention", 15), "mention"),
+        _section("word_frequencies", P.word_frequencies(scored), "group", "word"),
+        _section("activity_matrix", P.activity_matrix(scored), "minute"),
+        _section("alert_minutes", P.alert_minutes(scored), "minute"),
+        _section("post_kpis", P.post_kpis(scored)),
+    ]
+    return reduce(DataFrame.unionByName, sections)
+
+
+def sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report job: write all sections to a folder and return them as read back."""
+    return stored(sentiment_report_sections(spark, folder), "sentiment_report")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vigie.session import fresh_dir
 from vigie.sources.posts import FILES_PER_BATCH, read_line_stream, read_topic_files, topic_table, topic_table_path
 from vigie.streaming import indicators as I
-from vigie.streaming.messages import parse_messages, posts_from_lines
+from vigie.streaming.messages import messages_once, parse_messages, posts_from_lines, unreadable_records
 from vigie.streaming.runner import PUBLISHED_DATABASE, append_result, complete_result, publish_table
 
 
@@ -61,6 +61,13 @@ def watermarked_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     return append_result(spark, I.final_alerts(stream_posts(spark, folder)), "watermarked_alert_stream")
 
 
+def archive_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Append each message of the topic to an archive once, and unreadable records to a quarantine table."""
+    records = read_topic_files(spark, topic_table_path(folder))
+    append_result(spark, unreadable_records(records), "archive/quarantine")
+    return append_result(spark, messages_once(records), "archive/posts")
+
+
 LIVE_TABLES = {
     "volume_by_window": I.volume_by_window,
     "sentiment_by_window": I.sentiment_by_window,

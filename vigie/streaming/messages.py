@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigie.functions.common import let
-
+from vigie.functions.json_values import json_object
 from vigie.sources.posts import CORPUS_DDL
 
 MESSAGE_FIELDS = ["sentiment", "tweet_id", "date", "user", "text", "produced_at"]
@@ -17,18 +17,6 @@ ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6
 CSV_LINE_OPTIONS = {"escape": '"', "nullValue": "\u0000", "emptyValue": ""}
 
 
-def single_object_text(text: Column) -> Column:
-    """The text when it is exactly one complete JSON object, else null.
-
-    Wrapping in brackets makes the JSON reader reject truncated input and
-    trailing content, which a plain object parse would accept.
-    """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    return let(items, lambda a: F.when(
-        (F.size(a) == 1) & F.ltrim(F.try_element_at(a, F.lit(1))).startswith("{"), F.try_element_at(a, F.lit(1))
-    ))
-
-
 def iso_utc(text: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss[.f{1,6}]`` read as UTC, independent of the session zone; else null."""
     return let(text, lambda t: F.when(
@@ -48,7 +36,7 @@ def parse_messages(records: DataFrame) -> DataFrame:
     they are null; unknown fields are ignored; ``event_time`` comes from
     ``produced_at``.  Works on batch and streaming frames alike.
     """
-    obj = single_object_text(F.col("value").cast("string"))
+    obj = json_object(F.col("value").cast("string"))
     # The message is decoded once into a struct of variants; typing reads that struct.
     decoded = records.select(
         F.col("partition"), F.col("offset"), F.col("timestamp").alias("broker_time"),
@@ -61,6 +49,27 @@ def parse_messages(records: DataFrame) -> DataFrame:
     return out.withColumn("event_time", iso_utc(F.col("produced_at")))
 
 
+def is_message(value: Column) -> Column:
+    """Whether a record's value is one complete JSON object."""
+    return json_object(value.cast("string")).isNotNull()
+
+
+def messages_once(records: DataFrame) -> DataFrame:
+    """The typed posts of a stream of records, one for all records with equal values.
+
+    A producer can send a message again at any time, so the stream's state keeps a
+    digest of 32 bytes for each message seen.
+    """
+    digest = F.unhex(F.sha2("value", 256))
+    first = records.where(is_message(F.col("value"))).withColumn("digest", digest).dropDuplicates(["digest"])
+    return parse_messages(first).select("sentiment", *MESSAGE_FIELDS[1:], "event_time")
+
+
+def unreadable_records(records: DataFrame) -> DataFrame:
+    """The records that hold no message, as they came."""
+    return records.where(~F.coalesce(is_message(F.col("value")), F.lit(False))).select("partition", "offset", "value")
+
+
 def posts_from_lines(lines: DataFrame, event_time: str | None = None) -> DataFrame:
     """Quoted CSV lines (``value``) to typed posts with an arrival (or given event) time."""
     parsed = lines.select(F.from_csv(F.col("value"), CORPUS_DDL, CSV_LINE_OPTIONS).alias("d"), *(

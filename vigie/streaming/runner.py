@@ -74,12 +74,13 @@ def publish_table(stream: DataFrame, name: str, checkpoint: str, out: str | None
                   every: str = "2 seconds") -> StreamingQuery:
     """Keep a running aggregate queryable with SQL as ``global_temp.<name>`` while it runs.
 
-    Each epoch's complete result is written to its own folder under ``out`` and
-    the view is pointed at it once the write has finished, so readers always see
-    a whole epoch and the result never passes through the driver.
+    Each epoch's complete result is written under ``out`` and the view is pointed
+    at it once the write has finished, so readers always see a whole epoch and the
+    result never passes through the driver.  Two folders take turns: a read that is
+    under way keeps its files until the epoch after the next one is written.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        path = f"{out}/epoch={epoch_id}"
+        path = f"{out}/turn={epoch_id % 2}"
         batch.write.mode("overwrite").parquet(path)
         batch.sparkSession.read.schema(batch.schema).parquet(path).createOrReplaceGlobalTempView(name)
 

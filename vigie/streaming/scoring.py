@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vigie.functions.sentiment import sentiment_label01
 from vigie.operators.classify import prepare, score
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,21 @@ def score_stream(posts: DataFrame, model: PipelineModel) -> DataFrame:
     return scored.withColumn("predicted_sentiment", F.col("prediction"))
 
 
+def hourly_quality(scored: DataFrame) -> DataFrame:
+    """Per hour: how often the predictions of scored posts agree with the sentiment that the messages carry."""
+    label = sentiment_label01(F.col("sentiment"))
+    hours = scored.where("event_time IS NOT NULL").groupBy(F.window("event_time", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_if(label == 1.0).alias("label_positives"),
+        F.count_if(F.col("predicted_sentiment") == 1.0).alias("predicted_positives"),
+        F.count_if(F.col("predicted_sentiment") == label).alias("correct"),
+    )
+    return hours.select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "posts", "label_positives", "predicted_positives", "correct", (F.col("correct") / F.col("posts")).alias("accuracy"),
+    )
+
+
 def service_rows(posts: DataFrame, model: PipelineModel) -> DataFrame:
     """What the service appends: ids, text, millisecond event time and the prediction."""
     scored = score_stream(posts, model)
