@@ -203,8 +203,9 @@ def test_sentiment_report_sections_equal_their_jobs(spark, sf001):
     sections = {r["section"] for r in report.select("section").distinct().collect()}
     assert len(sections) == 13
     running = {(r["key"], r["measure"]): r["value"] for r in report.filter("section = 'cumulative_sentiment'").collect()}
-    assert running[(str(row["total"]), "cum_positives")] == float(row["positives"])
-    assert running[("1", "cum_total")] == 1.0
+    posts = PP.cumulative_sentiment(spark, sf001).collect()
+    assert {str(r["seq"]) for r in posts} == {key for key, _ in running}
+    assert all(running[(str(r["seq"]), "cum_positives")] == float(r["cum_positives"]) for r in posts)
 
 
 def test_rejects_are_the_failed_attempts_of_pending_letters(spark, sf001):
