@@ -4,9 +4,11 @@ A document may belong to several sources.  Documents with the same set of source
 form a pattern, and the flow routes words from patterns to the sources' quotas.
 A pattern's first copy costs nothing and each further copy costs more than the one
 before, so nothing is repeated while unused words can do.  Within a pattern,
-documents are then selected in a seeded order.
+documents are then selected in a seeded order.  The last words of a pattern's quota are
+filled by the documents left whose sizes add up to it best.
 
-The plan is made on one row per pattern; its size depends on the sources, not on the documents.
+The plan is made on one row per pattern, and on one per pattern and size for the last
+words; its size depends on the sources and on the sizes that occur, not on the documents.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ from vigie.sources.tables import stored
 Source = str | None
 Pattern = tuple[Source, ...]
 
-#: Documents that are added to each pattern, at most, to fill what the seeded order leaves of its quota.
-FILLERS = 3
+#: So many words of each pattern's quota are filled by size.  A smaller quota is filled by size altogether.
+FILLED_BY_SIZE = 1 << 18
 #: The list of documents in the mix is broadcast up to this size (about 50 MB).
 ROWS_TO_BROADCAST = 1_000_000
 
@@ -103,6 +105,66 @@ def route(patterns: dict[Pattern, int], quotas: dict[Source, int], most_copies:
     return {p: sum(by.values()) for p, by in flow.items()}
 
 
+def fill(gap: int, counts: dict[int, int]) -> dict[int, int]:
+    """How many documents of each size to take, so that they have ``gap`` words or as few less as possible.
+
+    ``counts`` has the number of documents by size; sizes that come first are preferred.
+    Of a gap far above ``FILLED_BY_SIZE``, long documents fill the part above it.
+    """
+    taken: dict[int, int] = defaultdict(int)
+    for size in sorted(counts, reverse=True):
+        if gap <= FILLED_BY_SIZE:
+            break
+        taken[size] = min(counts[size], (gap - FILLED_BY_SIZE) // size)
+        gap -= taken[size] * size
+
+    # Bit n of ``sums`` is set if some of the documents so far have n words together.
+    sums, within, steps = 1, (1 << gap + 1) - 1, []
+    left, together = {size: min(count - taken[size], gap // size) for size, count in counts.items()}, 1
+    # One document of each size comes first, then two more, four more and so on.
+    while any(left.values()) and not sums >> gap:
+        for size in left:
+            number = min(together, left[size])
+            more = (sums | sums << number * size) & within
+            if more != sums:
+                steps.append((size, number, sums))
+            sums, left[size] = more, left[size] - number
+            if sums >> gap:
+                break
+        together *= 2
+    total = sums.bit_length() - 1
+    for size, number, before in reversed(steps):
+        if not before >> total & 1:
+            taken[size] += number
+            total -= number * size
+    return {size: number for size, number in taken.items() if number}
+
+
+def _filled(left: DataFrame, quotas: dict[Pattern, int]) -> DataFrame:
+    """The ``number`` of each document that fills what the seeded order leaves of its pattern's quota.
+
+    ``left`` has the documents that are not selected yet, and how many words are ``ahead`` of each.
+    """
+    by_size = left.groupBy("sources", "size").agg(
+        F.count(F.lit(1)).alias("count"), F.min("number").alias("first"), F.min("ahead").alias("ahead")
+    )
+    found = defaultdict(list)
+    for r in by_size.collect():  # one row per pattern and size
+        found[tuple(r.sources)].append(r)
+    picks, before = [], 0
+    for pattern in sorted(found, key=lambda p: [source_order(s) for s in p]):
+        sizes = sorted(found[pattern], key=lambda r: r["first"])
+        counts = {r["size"]: r["count"] for r in sizes}
+        for size, number in fill(quotas[pattern] - min(r.ahead for r in sizes), counts).items():
+            picks.append((list(pattern), size, len(picks), before + number))
+            before += counts[size]
+    schema = "sources array<string>, size long, pick long, last long"
+    picked = left.join(F.broadcast(left.sparkSession.createDataFrame(picks, schema)), ["sources", "size"])
+    # The first documents of each size are taken; ``last`` is the place of the last one.
+    placed = running_totals(picked.select("pick", "number", "last"), ["pick", "number"], {"place": F.lit(1)}, "mixing/sizes")
+    return placed.where("place <= last").select("number")
+
+
 def mix(
     docs: DataFrame,
     sources: Column,
@@ -145,20 +207,13 @@ def mix(
         T.StructField("rest", T.LongType()), T.StructField("first", T.LongType()),
     ])
     planned = rows.join(F.broadcast(rows.sparkSession.createDataFrame(plan, schema)), "sources")
-    ahead = F.col("words") - F.col("first")
-    chosen = planned.withColumn("extra", (ahead <= F.col("rest")) & (F.col("rest") > 0))
-    fillers: list[int] = []
-    for _ in range(FILLERS):
-        # The longest document that still fits each pattern's gap.
-        chosen_now = F.col("extra") | F.col("number").isin(fillers)
-        gaps = chosen.groupBy("sources").agg(
-            (F.first("rest") - F.sum(F.when(chosen_now, F.col("size")).otherwise(0))).alias("gap")
-        )
-        fitting = chosen.where(~chosen_now & (F.col("size") > 0)).join(F.broadcast(gaps), "sources").where("size <= gap")
-        found = fitting.groupBy("sources").agg(F.max_by("number", F.struct("size", "hash", "number")).alias("number"))
-        fillers += [r.number for r in found.collect()]
-    extra = F.col("extra") | F.col("number").isin(fillers)
-    copies = (F.col("whole") + extra.cast("long")).alias("copies")
+    planned = planned.withColumn("ahead", F.col("words") - F.col("size") - F.col("first"))
+    in_order = F.col("ahead") + F.col("size") <= F.col("rest") - FILLED_BY_SIZE
+    left = planned.where(~in_order & (F.col("rest") > 0) & (F.col("size") > 0))
+    filled = stored(_filled(left, {p: words % patterns[p] for p, words in taken.items() if patterns[p]}), "mixing/filled")
+    filled = broadcast_if_small(filled.withColumn("fills", F.lit(1)), ROWS_TO_BROADCAST)
+    chosen = planned.join(filled, "number", "left")
+    copies = (F.col("whole") + (in_order | F.col("fills").isNotNull()).cast("long")).alias("copies")
     return chosen.select("doc_id", "sources", "size", "hash", copies), dict(sizes), targets
 
 
