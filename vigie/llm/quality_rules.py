@@ -40,7 +40,8 @@ RULES = (
     Rule("mean_word_chars", least=2, most=20),
     Rule("symbol_ratio", most=0.1),
     Rule("stop_word_ratio", least=0.02),
-    Rule("dup_line_ratio", most=0.3),
+    # By characters: in a text of few lines, one short line said twice is a large share of the lines.
+    Rule("dup_line_char_ratio", most=0.3),
 )
 
 
@@ -81,10 +82,19 @@ def _word_measures(words: Column) -> Column:
 
 
 def _line_measures(lines: Column) -> Column:
-    return F.struct(
-        F.size(lines).cast("long").alias("n_lines"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-    )
+    def characters(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0).cast("long"), lambda total, line: total + F.length(line))
+
+    def measured(distinct: Column) -> Column:
+        repeated = F.size(lines) - F.size(distinct)
+        return F.struct(
+            F.size(lines).cast("long").alias("n_lines"),
+            repeated.cast("long").alias("n_dup_lines"),
+            characters(lines).alias("line_chars"),
+            F.when(repeated == 0, 0).otherwise(characters(lines) - characters(distinct)).alias("dup_line_chars"),
+        )
+
+    return let(F.array_distinct(lines), measured)
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -133,6 +143,7 @@ def judge(
         "symbol_ratio": F.try_divide("n_symbols", "n_words"),
         "stop_word_ratio": F.try_divide("n_stop_words", "n_words"),
         "dup_line_ratio": F.try_divide("n_dup_lines", "n_lines"),
+        "dup_line_char_ratio": F.try_divide("dup_line_chars", "line_chars"),
     })
     base_failed = ~_passes(base_rules)
     return ratios.withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & _passes(rules))
