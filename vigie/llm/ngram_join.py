@@ -183,7 +183,8 @@ def _verified(
 
     wanted = left.select("doc_id").union(left.select("other_doc_id")).distinct()
     wanted = broadcast_if_small(stored(wanted, "ngram_join/wanted"), ROWS_TO_BROADCAST)
-    texts = docs.join(wanted, "doc_id", "left_semi")
+    # A null doc_id equals none in the join, and its text may be the only one of a node.
+    texts = docs.join(wanted, "doc_id", "left_semi").union(docs.where("doc_id IS NULL"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in grouped_sets(batches, similarity.width):
@@ -265,7 +266,18 @@ def similar_groups(
 def keep_one_of_each(
     docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The documents, all columns as they were, with the one of smallest doc_id left of each group."""
+    """The documents, all columns as they were, with the one of smallest doc_id left of each group.
+
+    Where doc_ids repeat or are null, the rows are numbered in their order, nulls last, and told apart by that.
+    """
+    ids = docs.select(F.col(id_col).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
+    if not ids.where("id IS NULL OR rows > 1").isEmpty():
+        # The hash spreads the rows of a frequent doc_id over several ranges.
+        in_order = docs.orderBy(F.col(id_col).asc_nulls_last(), F.xxhash64(*docs.columns))
+        numbered = in_order.select(
+            F.monotonically_increasing_id().alias("number"), F.col(text_col).alias("text"), F.struct(*docs.columns).alias("row")
+        )
+        return keep_one_of_each(stored(numbered, "ngram_join/numbered"), similarity, "number", "text").select("row.*")
     groups = similar_groups(docs, similarity, id_col, text_col)
     dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col))
     dropped = broadcast_if_small(stored(dropped, "ngram_join/dropped"), ROWS_TO_BROADCAST)
