@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigie.llm import exact_dedup, line_dedup, mixing, ngram_join, packing, quality_rules, secret_scan, sharding, token_store, url_filter
+from vigie.llm.main_text import extract_main_text
 from vigie.session import fresh_dir
 from vigie.sources.tables import read_table
 
@@ -107,3 +108,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.assign_shards(rows, ["source", "lang", "size"]).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", extract_main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
