@@ -117,14 +117,14 @@ def test_vocabulary_matches_model(spark, sf001):
 
 def test_live_tables_are_queryable_while_running(spark, sf0001):
     batch = parse_messages(topic_table(spark, sf0001))
-    queries = PS.live_indicators(spark, PS.stream_posts(spark, sf0001))
+    queries = PS.live_indicators(spark, PS.stream_posts(spark, sf0001), fresh_dir(spark, "tests/live"))
     try:
         for q in queries.values():
             q.processAllAvailable()
         assert all(q.isActive for q in queries.values())
-        for name, build in PS.LIVE_TABLES.items():
+        for name, indicator in PS.INDICATORS.items():
             published = spark.sql(f"SELECT * FROM global_temp.{name}")
-            assert spark_rows(published) == spark_rows(build(batch)), name
+            assert spark_rows(published) == spark_rows(indicator.shown(indicator.build(batch))), name
     finally:
         for q in queries.values():
             q.stop()

@@ -14,7 +14,7 @@ from vigie.plans.streams import posts_from_files, stream_posts
 from vigie.session import fresh_dir
 from vigie.sources.posts import corpus_table, read_scored
 from vigie.streaming import scoring as SV
-from vigie.streaming.runner import complete_result
+from vigie.streaming.live_tables import Indicator, final_rows
 
 _MODELS: dict[tuple[str, str], tuple[PipelineModel, str]] = {}
 
@@ -156,7 +156,7 @@ def live_model_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy of the saved model on the topic, hour by hour; late posts update their hour."""
     _, path = trained_model(spark, folder)
     scored = SV.score_stream(stream_posts(spark, folder), load_model(path))
-    return complete_result(spark, SV.hourly_quality(scored), "live_model_quality")
+    return final_rows(scored, Indicator(("window_start",), SV.hourly_quality), "live_model_quality")
 
 
 def stream_scoring_service(spark: SparkSession, folder: str) -> DataFrame:

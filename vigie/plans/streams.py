@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from vigie.session import fresh_dir
 from vigie.sources.posts import FILES_PER_BATCH, read_line_stream, read_topic_files, topic_table, topic_table_path
 from vigie.streaming import indicators as I
-from vigie.streaming.messages import messages_once, parse_messages, posts_from_lines, unreadable_records
-from vigie.streaming.runner import PUBLISHED_DATABASE, append_result, complete_result, publish_table
+from vigie.streaming.archive import archive_records, read_archive
+from vigie.streaming.live_tables import PUBLISHED_DATABASE, Indicator, final_rows, publish
+from vigie.streaming.messages import parse_messages, posts_from_lines
+from vigie.streaming.runner import append_result
 
 
 def stream_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,20 +28,34 @@ def parse_post_stream(spark: SparkSession, folder: str) -> DataFrame:
     return parse_messages(topic_table(spark, folder))
 
 
+INDICATORS = {
+    "volume_by_window": Indicator(("window_start",), I.volume_by_window),
+    "sentiment_by_window": Indicator(("window_start",), I.sentiment_by_window),
+    "hashtags_by_window": Indicator(("window_start", "hashtag"), I.hashtags_by_window),
+    "mentions_by_window": Indicator(("window_start", "mention"), I.mentions_by_window),
+    "running_user_stats": Indicator(("user",), I.running_user_stats),
+    "sliding_sentiment_alerts": Indicator(("window_start",), I.sliding_sentiment, I.below_threshold),
+}
+
+
+def _indicator(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return final_rows(stream_posts(spark, folder), INDICATORS[name], name)
+
+
 def volume_by_window(spark: SparkSession, folder: str) -> DataFrame:
-    return complete_result(spark, I.volume_by_window(stream_posts(spark, folder)), "volume_by_window")
+    return _indicator(spark, folder, "volume_by_window")
 
 
 def sentiment_by_window(spark: SparkSession, folder: str) -> DataFrame:
-    return complete_result(spark, I.sentiment_by_window(stream_posts(spark, folder)), "sentiment_by_window")
+    return _indicator(spark, folder, "sentiment_by_window")
 
 
 def hashtags_by_window(spark: SparkSession, folder: str) -> DataFrame:
-    return complete_result(spark, I.hashtags_by_window(stream_posts(spark, folder)), "hashtags_by_window")
+    return _indicator(spark, folder, "hashtags_by_window")
 
 
 def mentions_by_window(spark: SparkSession, folder: str) -> DataFrame:
-    return complete_result(spark, I.mentions_by_window(stream_posts(spark, folder)), "mentions_by_window")
+    return _indicator(spark, folder, "mentions_by_window")
 
 
 def trending_hashtags(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,46 +67,44 @@ def trending_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_user_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return complete_result(spark, I.running_user_stats(stream_posts(spark, folder)), "running_user_stats")
+    return _indicator(spark, folder, "running_user_stats")
 
 
 def sliding_sentiment_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return complete_result(spark, I.sentiment_alerts(stream_posts(spark, folder)), "sliding_sentiment_alerts")
+    return _indicator(spark, folder, "sliding_sentiment_alerts")
 
 
 def watermarked_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     return append_result(spark, I.final_alerts(stream_posts(spark, folder)), "watermarked_alert_stream")
 
 
-def archive_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Append each message of the topic to an archive once, and unreadable records to a quarantine table."""
-    records = read_topic_files(spark, topic_table_path(folder))
-    append_result(spark, unreadable_records(records), "archive/quarantine")
-    return append_result(spark, messages_once(records), "archive/posts")
-
+def archive_topic(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
+    """Bring an archive (by default a new one) up to date with the topic, and return its posts."""
+    archive = archive or fresh_dir(spark, "archive")
+    archive_records(read_topic_files(spark, topic_table_path(folder)), archive).awaitTermination()
+    return read_archive(spark, archive).drop("digest", "epoch", "bucket")
 
-LIVE_TABLES = {
-    "volume_by_window": I.volume_by_window,
-    "sentiment_by_window": I.sentiment_by_window,
-    "hashtags_by_window": I.hashtags_by_window,
-    "mentions_by_window": I.mentions_by_window,
-    "running_user_stats": I.running_user_stats,
-    "sliding_sentiment_alerts": I.sentiment_alerts,
-}
 
+def live_indicators(spark: SparkSession, posts: DataFrame, work_dir: str, lateness: str | None = None) -> dict[str, StreamingQuery]:
+    """Start the six indicator queries on one post stream, each published as ``global_temp.<name>``.
 
-def live_indicators(spark: SparkSession, posts: DataFrame) -> dict:
-    """Start the six indicator queries on one post stream, each published as ``global_temp.<name>``."""
+    Tables and checkpoints are kept under ``work_dir``; a later run with the same folder
+    goes on from there.  With ``lateness``, such as ``"1 hour"``, a window is closed once
+    posts that much later have come: its state is freed, and posts still missing are left
+    out.  Without it every post counts, and state grows with the windows and their tags.
+    """
+    timed = posts.withWatermark("event_time", lateness) if lateness else posts
     return {
-        name: publish_table(build(posts), name, fresh_dir(spark, f"live/{name}/checkpoint"),
-                            out=fresh_dir(spark, f"live/{name}/tables"))
-        for name, build in LIVE_TABLES.items()
+        # Users have no window to close, and posts without a time count for them.
+        name: publish(posts if name == "running_user_stats" else timed, indicator, name,
+                      f"{work_dir}/{name}/table", f"{work_dir}/{name}/checkpoint")
+        for name, indicator in INDICATORS.items()
     }
 
 
 def live_sentiment_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """The live indicator job: six published tables, read with SQL while running, then stopped."""
-    queries = live_indicators(spark, stream_posts(spark, folder))
+    queries = live_indicators(spark, stream_posts(spark, folder), fresh_dir(spark, "live"))
     try:
         for q in queries.values():
             q.processAllAvailable()

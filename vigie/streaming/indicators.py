@@ -90,15 +90,22 @@ def _sliding(posts: DataFrame, size: str, slide: str) -> DataFrame:
     )
 
 
+def sliding_sentiment(posts: DataFrame, size: str = "1 minute", slide: str = "15 seconds") -> DataFrame:
+    """Posts and mean score of every sliding window."""
+    return _sliding(_timed(posts), size, slide).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total", "mean_score"
+    )
+
+
+def below_threshold(windows: DataFrame, below: float = -0.3) -> DataFrame:
+    return windows.filter(F.col("mean_score") < below)
+
+
 def sentiment_alerts(
     posts: DataFrame, size: str = "1 minute", slide: str = "15 seconds", below: float = -0.3
 ) -> DataFrame:
-    """Sliding windows whose mean score is strictly below the threshold (complete results)."""
-    return (
-        _sliding(_timed(posts), size, slide)
-        .filter(F.col("mean_score") < below)
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total", "mean_score")
-    )
+    """Sliding windows whose mean score is strictly below the threshold."""
+    return below_threshold(sliding_sentiment(posts, size, slide), below)
 
 
 def final_alerts(

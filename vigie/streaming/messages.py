@@ -29,24 +29,26 @@ def _typed(v: Column, kind: str, as_type: str) -> Column:
     return F.when(F.schema_of_variant(v) == kind, F.try_variant_get(v, "$", as_type))
 
 
-def parse_messages(records: DataFrame) -> DataFrame:
+def parse_messages(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Topic records to posts; a malformed message keeps its row with null fields.
 
     ``sentiment`` must be a JSON integer and the other fields JSON strings, else
     they are null; unknown fields are ignored; ``event_time`` comes from
-    ``produced_at``.  Works on batch and streaming frames alike.
+    ``produced_at``.  The record's columns named in ``keep`` come last.  Works on
+    batch and streaming frames alike.
     """
     obj = json_object(F.col("value").cast("string"))
     # The message is decoded once into a struct of variants; typing reads that struct.
     decoded = records.select(
         F.col("partition"), F.col("offset"), F.col("timestamp").alias("broker_time"),
-        F.from_json(obj, ", ".join(f"{f} variant" for f in MESSAGE_FIELDS)).alias("_m"),
+        F.from_json(obj, ", ".join(f"{f} variant" for f in MESSAGE_FIELDS)).alias("_m"), *keep,
     )
     typed = [_typed(F.col("_m.sentiment"), "BIGINT", "int").alias("sentiment")] + [
         _typed(F.col(f"_m.{f}"), "STRING", "string").alias(f) for f in MESSAGE_FIELDS[1:]
     ]
-    out = decoded.select("partition", "offset", "broker_time", *typed)
-    return out.withColumn("event_time", iso_utc(F.col("produced_at")))
+    out = decoded.select("partition", "offset", "broker_time", *typed, *keep)
+    event_time = iso_utc(F.col("produced_at")).alias("event_time")
+    return out.select("partition", "offset", "broker_time", *MESSAGE_FIELDS, event_time, *keep)
 
 
 def is_message(value: Column) -> Column:
@@ -54,17 +56,6 @@ def is_message(value: Column) -> Column:
     return json_object(value.cast("string")).isNotNull()
 
 
-def messages_once(records: DataFrame) -> DataFrame:
-    """The typed posts of a stream of records, one for all records with equal values.
-
-    A producer can send a message again at any time, so the stream's state keeps a
-    digest of 32 bytes for each message seen.
-    """
-    digest = F.unhex(F.sha2("value", 256))
-    first = records.where(is_message(F.col("value"))).withColumn("digest", digest).dropDuplicates(["digest"])
-    return parse_messages(first).select("sentiment", *MESSAGE_FIELDS[1:], "event_time")
-
-
 def unreadable_records(records: DataFrame) -> DataFrame:
     """The records that hold no message, as they came."""
     return records.where(~F.coalesce(is_message(F.col("value")), F.lit(False))).select("partition", "offset", "value")

@@ -1,4 +1,4 @@
-"""Running streaming queries to a sink: complete results, appended files, published tables.
+"""Running streaming queries that append rows to files.
 
 Checkpoints and outputs live under the session's shared folder
 (``spark.checkpoint.dir``), one fresh folder per run.
@@ -12,26 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from vigie.session import fresh_dir
 
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        # Complete mode hands over the whole result each epoch; replacing the
-        # folder keeps exactly one copy, and replaying an epoch writes the same rows.
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
-def run_complete(stream: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Keep the full, updated result of an aggregate in a Parquet folder."""
-    writer = (
-        stream.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite(out))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
 def run_append(
     stream: DataFrame,
     out: str,
@@ -51,43 +31,9 @@ def run_append(
     return writer.start()
 
 
-def complete_result(spark: SparkSession, stream: DataFrame, purpose: str) -> DataFrame:
-    """Run an aggregate stream over all available input and read its final result back."""
-    out = fresh_dir(spark, f"{purpose}/out")
-    query = run_complete(stream, out, fresh_dir(spark, f"{purpose}/checkpoint"))
-    query.awaitTermination()
-    return spark.read.schema(stream.schema).parquet(out)
-
-
 def append_result(spark: SparkSession, stream: DataFrame, purpose: str) -> DataFrame:
     """Run an append stream over all available input and read the committed files back."""
     out = fresh_dir(spark, f"{purpose}/out")
     query = run_append(stream, out, fresh_dir(spark, f"{purpose}/checkpoint"))
     query.awaitTermination()
     return spark.read.schema(stream.schema).parquet(out)
-
-
-PUBLISHED_DATABASE = "global_temp"
-
-
-def publish_table(stream: DataFrame, name: str, checkpoint: str, out: str | None = None,
-                  every: str = "2 seconds") -> StreamingQuery:
-    """Keep a running aggregate queryable with SQL as ``global_temp.<name>`` while it runs.
-
-    Each epoch's complete result is written under ``out`` and the view is pointed
-    at it once the write has finished, so readers always see a whole epoch and the
-    result never passes through the driver.  Two folders take turns: a read that is
-    under way keeps its files until the epoch after the next one is written.
-    """
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        path = f"{out}/turn={epoch_id % 2}"
-        batch.write.mode("overwrite").parquet(path)
-        batch.sparkSession.read.schema(batch.schema).parquet(path).createOrReplaceGlobalTempView(name)
-
-    return (
-        stream.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=every)
-        .start()
-    )
