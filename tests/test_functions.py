@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vigie.functions import amounts, dates, sentiment, text, venues
+from vigie.functions.json_values import allow_repeated_keys, json_object, last_of_repeated_keys
 
 
 def one(spark, expr, values, typ="string"):
@@ -91,3 +92,16 @@ def test_names_fold_alike_in_columns_and_parameters(spark):
     rows = spark.createDataFrame([(f"a{c}b",) for c in [*letters, "NGUYỄN Thị"]], "name string")
     for name, folded in rows.select("name", text.normalize_name(F.col("name"))).collect():
         assert folded == text.normalize_name_text(name), name
+
+
+def test_json_is_read_strictly_and_repeated_keys_count_once_at_every_depth(spark):
+    # Made-up model answers, some of them no JSON.
+    allow_repeated_keys(spark)
+    cases = {
+        '{"a":NaN}': None, '{"a":-Infinity}': None, "{'a':1}": None, '{"a":1} x': None, '{"z":1,"a":"b"}': '{"z":1,"a":"b"}',
+        '{"a":{"b":1,"b":2}}': '{"a":{"b":2}}', '{"z":[{"q":"1:2","q":"x"}],"a":1,"a":"\\":1"}': '{"a":"\\":1","z":[{"q":"x"}]}',
+        '{"a":"\\"b\\":1, \\"b\\":2","c":{}}': '{"a":"\\"b\\":1, \\"b\\":2","c":{}}',
+    }
+    rows = spark.createDataFrame([(text,) for text in cases], "text string")
+    found = rows.select("text", last_of_repeated_keys(json_object(F.col("text"))).alias("object")).collect()
+    assert {r.text: r.object for r in found} == cases

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from vigie.functions.common import let
 
-#: Spark's JSON reader takes 'single quotes' unless told otherwise.
-STRICT = {"allowSingleQuotes": "false"}
+#: Spark's JSON reader takes 'single quotes', NaN and Infinity unless told otherwise.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def starts_object(text: Column) -> Column:
@@ -33,15 +33,22 @@ def json_object(text: Column) -> Column:
     return F.when(starts_object(text), json_value(text))
 
 
-def last_of_repeated_keys(obj: Column) -> Column:
-    """The JSON object with each key once, at its first place and with its last value.
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's variant values keep the last of repeated keys.  By default Spark reads no such object."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-    Keys that only inner objects repeat stay as they are.
-    """
 
-    def once(entries: Column) -> Column:
-        keys = F.array_distinct(F.transform(entries, lambda e: e["key"]))
-        values = F.transform(keys, lambda k: F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"])
-        return F.when(F.size(keys) < F.size(entries), F.to_json(F.map_from_arrays(keys, values)))
+def _n_keys(compact: Column) -> Column:
+    """How many keys a compact JSON text has: its colons outside of strings."""
+    strings_without_escapes = F.regexp_replace(compact, r"\\.", "")
+    return F.regexp_count(F.regexp_replace(strings_without_escapes, r'"[^"]*"', ""), F.lit(":"))
+
 
-    return F.coalesce(let(F.map_entries(F.from_json(obj, "map<string,variant>", STRICT)), once), obj)
+def last_of_repeated_keys(obj: Column) -> Column:
+    """The compact JSON object with each key once and with its last value, at every depth.
+
+    An object without repeated keys stays as it is; another comes with its keys sorted.
+    The session must ``allow_repeated_keys``.
+    """
+    value = F.from_json(F.concat(F.lit('{"v":'), obj, F.lit("}")), "v variant", STRICT)["v"]
+    return let(F.to_json(value), lambda once: F.when(_n_keys(once) < _n_keys(obj), once).otherwise(obj))

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from vigie.functions.sentiment import display_label
 from vigie.operators import posts as P
+from vigie.operators.influence import influence, mention_links
 from vigie.sources.posts import corpus_table, scored_table
 from vigie.sources.tables import stored
 
@@ -110,6 +111,11 @@ def cumulative_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return P.cumulative_sentiment(scored_table(spark, folder))
 
 
+def mention_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Which accounts matter in the network of mentions: mentions by influential accounts count more."""
+    return influence(mention_links(scored_table(spark, folder)))
+
+
 def compact_scored_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The scoring job's output as few large Parquet files, each row once.
 
