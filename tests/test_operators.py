@@ -248,11 +248,11 @@ def test_vocabulary_cap_keeps_the_most_frequent_terms(spark):
     # Invented token lists: term frequencies 5, 4, 4, 4, 3 across documents.
     docs = [["a", "b", "c", "d", "e"]] * 3 + [["a", "b", "c", "d"]] + [["a"]]
     rows = spark.createDataFrame([(d, [], []) for d in docs], "tokens array<string>, bigrams array<string>, trigrams array<string>")
-    full = {r["term"]: r["total_count"] for r in C.fit_vocabularies(rows, min_df=3).collect()}
+    full = {r["term"]: r["total_count"] for r in C.fit_vocabularies(C.document_terms(rows, []), min_df=3).collect()}
     assert full == {"a": 5, "b": 4, "c": 4, "d": 4, "e": 3}
-    capped = C.fit_vocabularies(rows, min_df=3, caps={"unigram": 3, "bigram": 10, "trigram": 10}).collect()
+    capped = C.fit_vocabularies(C.document_terms(rows, []), min_df=3, caps={"unigram": 3, "bigram": 10, "trigram": 10}).collect()
     assert sorted(r["term"] for r in capped) == ["a", "b", "c"]
-    assert len(C.fit_vocabularies(rows, min_df=3, caps={"unigram": 1, "bigram": 1, "trigram": 1}).collect()) == 1
+    assert len(C.fit_vocabularies(C.document_terms(rows, []), min_df=3, caps={"unigram": 1, "bigram": 1, "trigram": 1}).collect()) == 1
 
 
 def test_running_counts_split_a_hot_event_time(spark):

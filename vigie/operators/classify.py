@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigie.functions.common import explode_rows
+from vigie.functions.common import explode_rows, let
 from vigie.functions.sentiment import sentiment_label01
 from vigie.functions.text import clean_post_text
 
@@ -192,16 +192,21 @@ def confusion_matrix(predictions: DataFrame, classes=(0.0, 1.0)) -> DataFrame:
     )
 
 
-def _term_counts(df: DataFrame, col: str) -> Column:
-    """Distinct terms of an array with their occurrences in it."""
-    return F.transform(F.array_distinct(F.col(col)),
-                       lambda t: F.struct(t.alias("term"), F.size(F.filter(F.col(col), lambda x: x == t)).alias("tf")))
+def _term_counts(terms: Column) -> Column:
+    """Distinct terms of an array with their occurrences in it, from the lengths of its runs once sorted."""
+    def runs(ordered: Column) -> Column:
+        starts = F.transform(ordered, lambda t, i: F.when((i == 0) | (t != F.get(ordered, i - 1)), i))
+        return let(F.array_compact(starts), lambda at: F.transform(at, lambda start, k: F.struct(
+            F.get(ordered, start).alias("term"), (F.coalesce(F.get(at, k + 1), F.size(ordered)) - start).alias("tf"),
+        )))
 
+    return let(F.array_sort(terms), runs)
 
-def block_terms(tokenized: DataFrame, keep: list[str]) -> DataFrame:
+
+def document_terms(tokenized: DataFrame, keep: list[str]) -> DataFrame:
     """One row per (row, block, distinct term) with the term's count in that row."""
     blocks = F.array(*[
-        F.struct(F.lit(name).alias("block"), _term_counts(tokenized, col).alias("terms")) for name, col, _ in BLOCKS
+        F.struct(F.lit(name).alias("block"), _term_counts(F.col(col)).alias("terms")) for name, col, _ in BLOCKS
     ])
     per_block = explode_rows(tokenized, keep, blocks, "b").select(*keep, "b.block", F.col("b.terms").alias("terms"))
     return explode_rows(per_block, [*keep, "block"], F.col("terms"), "t").select(
@@ -209,8 +214,8 @@ def block_terms(tokenized: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def fit_vocabularies(tokenized_train: DataFrame, min_df: int = MIN_DF, caps: dict[str, int] | None = None) -> DataFrame:
-    """Per block: terms in at least ``min_df`` documents, capped by largest total count.
+def fit_vocabularies(terms: DataFrame, min_df: int = MIN_DF, caps: dict[str, int] | None = None) -> DataFrame:
+    """Of the ``document_terms`` of a corpus, per block: those in at least ``min_df`` documents, capped by largest total count.
 
     The cap is applied without sorting the vocabulary: a small histogram of total
     counts gives each block's cutoff count, every term above it is kept, and only
@@ -218,7 +223,6 @@ def fit_vocabularies(tokenized_train: DataFrame, min_df: int = MIN_DF, caps: dic
     """
     caps = caps or {name: cap for name, _, cap in BLOCKS}
     cap_col = F.coalesce(*[F.when(F.col("block") == b, F.lit(c)) for b, c in caps.items()])
-    terms = block_terms(tokenized_train, [])
     stats = terms.groupBy("block", "term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total_count"))
     kept = stats.filter(F.col("df") >= min_df)
     hist = kept.groupBy("block", "total_count").agg(F.count(F.lit(1)).alias("_terms"))
@@ -239,14 +243,14 @@ def fit_vocabularies(tokenized_train: DataFrame, min_df: int = MIN_DF, caps: dic
     return clear.select(*cols).unionByName(filled.select(*cols))
 
 
-def tfidf_weights(tokenized_train: DataFrame, vocab: DataFrame) -> DataFrame:
-    """tf and ``tf * ln((N + 1) / (df + 1))`` per training document, block and vocabulary term."""
-    n_docs = tokenized_train.select(F.count(F.lit(1))).scalar()
-    order = [F.col(c) for c in tokenized_train.columns if c != "tweet_id"]
-    docs = tokenized_train.withColumn(
-        "doc_seq", F.row_number().over(Window.partitionBy("tweet_id").orderBy(*order)).cast("int")
-    )
-    terms = block_terms(docs, ["tweet_id", "doc_seq"])
+def numbered_documents(rows: DataFrame) -> DataFrame:
+    """Rows that share a ``tweet_id`` told apart by ``doc_seq``, in the order of their other columns."""
+    order = [F.col(c) for c in rows.columns if c != "tweet_id"]
+    return rows.withColumn("doc_seq", F.row_number().over(Window.partitionBy("tweet_id").orderBy(*order)).cast("int"))
+
+
+def tfidf_weights(terms: DataFrame, vocab: DataFrame, n_docs: Column) -> DataFrame:
+    """tf and ``tf * ln((N + 1) / (df + 1))`` of each vocabulary term in ``document_terms``."""
     joined = terms.join(vocab.select("block", "term", "df"), ["block", "term"])
     return joined.select(
         "tweet_id", "doc_seq", "block", "term", "tf",

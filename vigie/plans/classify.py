@@ -13,6 +13,7 @@ from vigie.operators import classify as C
 from vigie.plans.streams import posts_from_files, stream_posts
 from vigie.session import fresh_dir
 from vigie.sources.posts import corpus_table, read_scored
+from vigie.sources.tables import stored
 from vigie.streaming import scoring as SV
 from vigie.streaming.live_tables import Indicator, final_rows
 
@@ -78,12 +79,15 @@ def _tokenized_train(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
-    return C.fit_vocabularies(_tokenized_train(spark, folder))
+    return C.fit_vocabularies(C.document_terms(_tokenized_train(spark, folder), []))
 
 
 def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
-    tok = _tokenized_train(spark, folder)
-    return C.tfidf_weights(tok, C.fit_vocabularies(tok))
+    """The weights a training row's terms have; texts are split into terms once, for the vocabulary and the weights."""
+    rows, _ = _prepared_parts(spark, folder)
+    docs = C.tokenize(C.numbered_documents(rows))
+    terms = stored(C.document_terms(docs, ["tweet_id", "doc_seq"]), "document_terms")
+    return C.tfidf_weights(terms, C.fit_vocabularies(terms), rows.select(F.count(F.lit(1))).scalar())
 
 
 def score_corpus(spark: SparkSession, folder: str) -> DataFrame:
