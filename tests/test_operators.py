@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from vigie.operators import classify as C
 from vigie.operators import geo as G
 from vigie.operators import matches as M
+from vigie.operators import post_report as PR
 from vigie.operators import posts as P
 from vigie.operators import records as R
 from vigie.operators import sheets as SH
@@ -187,7 +188,7 @@ def test_area_rank_uses_km_then_matches(spark):
 def test_alert_thresholds_are_strict(spark):
     scored = spark.createDataFrame([("t", "u", "x", TS, 1.0 if i < 7 else 0.0) for i in range(20)],
                                    "tweet_id string, user string, text string, event_time timestamp, predicted_sentiment double")
-    assert P.alert_minutes(scored).collect()[0]["alert"] is False
+    assert PR.alert_minutes(PR.count_features(scored)).collect()[0]["alert"] is False
     for neg, alert in ((13, False), (14, True)):
         posts = spark.createDataFrame([(0 if i < neg else 4, TS + dt.timedelta(seconds=1)) for i in range(20)],
                                       "sentiment int, event_time timestamp")
@@ -215,7 +216,7 @@ def test_word_frequencies_match_brute_force(spark, sf0001):
     for g, k in (("all", 100), ("positive", 80), ("negative", 80)):
         top = sorted(counts[g].items(), key=lambda kv: (-kv[1], kv[0]))[:k]
         want |= {(g, i + 1, w, n) for i, (w, n) in enumerate(top)}
-    got = {tuple(r) for r in P.word_frequencies(scored).collect()}
+    got = {tuple(r) for r in PR.word_frequencies(PR.count_features(scored)).collect()}
     assert got == want
 
 

@@ -1,20 +1,15 @@
-"""Post jobs: encodings, cleaning, entity extraction and the batch sentiment report.
-
-The report functions take the scored-posts layout (``tweet_id, user, text,
-event_time, predicted_sentiment``).  Every aggregate runs in Spark with partial
-(map-side) aggregation, so a hot user or hashtag is combined before the shuffle.
-"""
+"""Post jobs: encodings, cleaning, entity extraction, class shares, running counts and samples."""
 
 from __future__ import annotations
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigie.functions import sentiment as S
 from vigie.functions.common import explode_rows
 from vigie.functions.text import clean_post_text, extract_entities
-from vigie.operators.common import top_k, top_k_per_group, with_share
+from vigie.operators.common import top_k_per_group, with_share
 from vigie.operators.ordering import running_totals
 
 PRED = "predicted_sentiment"
@@ -52,166 +47,6 @@ def class_distribution(df: DataFrame, column: str) -> DataFrame:
     return with_share(counts, "count").select(column, "count", "percent")
 
 
-def with_prediction_flags(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("_pos", S.is_positive(F.col(PRED))).withColumn("_neg", S.is_negative(F.col(PRED)))
-
-
-def sentiment_timeline(scored: DataFrame, every: str = "30 seconds") -> DataFrame:
-    """Per epoch-aligned bin: non-null predictions, positives, negatives and their mean."""
-    return (
-        scored.filter(F.col("event_time").isNotNull())
-        .groupBy(F.window("event_time", every).start.alias("bin_start"))
-        .agg(
-            F.count(PRED).alias("predictions"),
-            F.count_if(F.col(PRED) == 1.0).alias("positives"),
-            F.count_if(F.col(PRED) == 0.0).alias("negatives"),
-            F.avg(PRED).alias("mean_prediction"),
-        )
-    )
-
-
-def user_profiles(scored: DataFrame, active_min: int = 3) -> DataFrame:
-    """Per user: posts (non-null ids), mean prediction, positives, negatives, active flag."""
-    return (
-        scored.filter(F.col("user").isNotNull())
-        .groupBy("user")
-        .agg(
-            F.count("tweet_id").alias("posts"),
-            F.avg(PRED).alias("mean_prediction"),
-            F.count_if(F.col(PRED) == 1.0).alias("positives"),
-            F.count_if(F.col(PRED) == 0.0).alias("negatives"),
-        )
-        .withColumn("active", F.col("posts") >= active_min)
-    )
-
-
-def most_active_users(profiles: DataFrame, k: int = 15) -> DataFrame:
-    ranked = top_k(profiles, [F.desc("posts"), F.asc("user")], k)
-    return ranked.select("rank", "user", "posts", "mean_prediction")
-
-
-def most_positive_users(profiles: DataFrame, k: int = 10, min_posts: int = 3) -> DataFrame:
-    eligible = profiles.filter((F.col("posts") >= min_posts) & F.col("mean_prediction").isNotNull())
-    ranked = top_k(eligible, [F.desc("mean_prediction"), F.desc("posts"), F.asc("user")], k)
-    return ranked.select("rank", "user", "posts", "mean_prediction")
-
-
-def entity_counts(scored: DataFrame, marker: str, name: str, rule: str = "unicode") -> DataFrame:
-    """Occurrences per entity over all rows."""
-    return (
-        explode_rows(scored, [], extract_entities(F.col("text"), marker, rule), name)
-        .groupBy(name)
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
-
-
-def top_entities(scored: DataFrame, marker: str, name: str, k: int) -> DataFrame:
-    """The k most frequent entities, with the total and distinct counts repeated on each row."""
-    counts = entity_counts(scored, marker, name)
-    # The one-row totals join every ranked row on a constant key (a broadcast of one row);
-    # both sides read the same aggregate, whose shuffle Spark reuses.
-    totals = counts.agg(
-        F.coalesce(F.sum("occurrences"), F.lit(0)).cast("bigint").alias("total_occurrences"),
-        F.count(F.lit(1)).cast("bigint").alias(f"distinct_{name}s"),
-    ).withColumn("_one", F.lit(1))
-    ranked = top_k(counts, [F.desc("occurrences"), F.asc(name)], k).withColumn("_one", F.lit(1))
-    return ranked.join(F.broadcast(totals), "_one").select(
-        "rank", name, "occurrences", "total_occurrences", f"distinct_{name}s"
-    )
-
-
-def hashtags_by_sentiment(scored: DataFrame, k: int = 10) -> DataFrame:
-    """Top hashtags among positive predictions and among every other row."""
-    classed = scored.withColumn(
-        "class", F.when(S.is_positive(F.col(PRED)), F.lit("positive")).otherwise(F.lit("negative"))
-    )
-    tagged = explode_rows(classed, ["class"], extract_entities(F.col("text"), "#", "unicode"), "hashtag")
-    counts = tagged.groupBy("class", "hashtag").agg(F.count(F.lit(1)).alias("occurrences"))
-    ranked = top_k_per_group(counts, ["class"], [F.desc("occurrences"), F.asc("hashtag")], k)
-    return ranked.select("class", "rank", "hashtag", "occurrences")
-
-
-def word_frequencies(scored: DataFrame, k_all: int = 100, k_class: int = 80) -> DataFrame:
-    """Top cleaned words overall, in positive and in negative predictions."""
-    words = explode_rows(
-        scored.withColumnRenamed(PRED, "p"), ["p"], F.split(clean_post_text(F.col("text")), " "), "word"
-    ).filter((F.col("word") != "") & ~F.col("word").isin(english_stop_words()))
-    groups = F.array_compact(
-        F.array(
-            F.lit("all"),
-            F.when(F.col("p") == 1.0, F.lit("positive")),
-            F.when(F.col("p") == 0.0, F.lit("negative")),
-        )
-    )
-    counts = (
-        words.select(F.explode(groups).alias("group"), "word")
-        .groupBy("group", "word")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
-    ranked = top_k_per_group(counts, ["group"], [F.desc("occurrences"), F.asc("word")], max(k_all, k_class))
-    limit = F.when(F.col("group") == "all", F.lit(k_all)).otherwise(F.lit(k_class))
-    return ranked.filter(F.col("rank") <= limit).select("group", "rank", "word", "occurrences")
-
-
-def activity_matrix(scored: DataFrame, every: str = "1 minute") -> DataFrame:
-    """Per minute and class, zero-filled: negatives and positives."""
-    return (
-        scored.filter(F.col("event_time").isNotNull() & F.col(PRED).isNotNull())
-        .groupBy(F.window("event_time", every).start.alias("minute"))
-        .agg(
-            F.count_if(F.col(PRED) == 0.0).alias("negatives"),
-            F.count_if(F.col(PRED) == 1.0).alias("positives"),
-        )
-    )
-
-
-def alert_minutes(scored: DataFrame, threshold: float = 0.35, every: str = "1 minute") -> DataFrame:
-    """Per minute: posts with a prediction, positive ratio, alert when strictly below the threshold."""
-    return (
-        scored.filter(F.col("event_time").isNotNull())
-        .groupBy(F.window("event_time", every).start.alias("minute"))
-        .agg(F.count(PRED).alias("posts"), F.avg(PRED).alias("positive_ratio"))
-        .withColumn("alert", F.coalesce(F.col("positive_ratio") < threshold, F.lit(False)))
-    )
-
-
-def post_kpis(scored: DataFrame, threshold: float = 0.35) -> DataFrame:
-    """One row of headline numbers; side counts are scalar subqueries, nothing is collected."""
-    hashtags = entity_counts(scored, "#", "hashtag").select(F.count(F.lit(1))).scalar()
-    mentions = entity_counts(scored, "@", "mention").select(F.count(F.lit(1))).scalar()
-    alerts = alert_minutes(scored, threshold).filter("alert").select(F.count(F.lit(1))).scalar()
-    base = scored.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col(PRED) == 1.0).alias("positives"),
-        F.count_if(F.col(PRED) == 0.0).alias("negatives"),
-        F.countDistinct("user").alias("distinct_users"),
-        F.min("event_time").alias("first_time"),
-        F.max("event_time").alias("last_time"),
-    )
-    span = F.coalesce(
-        (F.unix_micros("last_time") - F.unix_micros("first_time")).cast("double") / 1e6, F.lit(0.0)
-    )
-
-    def pct(c: str) -> Column:
-        return F.when(F.col("total") > 0, F.lit(100.0) * F.col(c) / F.col("total")).otherwise(F.lit(0.0))
-
-    return base.select(
-        "total",
-        "positives",
-        "negatives",
-        pct("positives").alias("positive_percent"),
-        pct("negatives").alias("negative_percent"),
-        "distinct_users",
-        hashtags.cast("bigint").alias("distinct_hashtags"),
-        mentions.cast("bigint").alias("distinct_mentions"),
-        "first_time",
-        "last_time",
-        span.alias("span_seconds"),
-        (F.col("total") / F.greatest(span, F.lit(1.0))).alias("posts_per_second"),
-        alerts.cast("bigint").alias("alert_minutes"),
-    )
-
-
 def cumulative_sentiment(scored: DataFrame) -> DataFrame:
     """Running positives, negatives, total and positive ratio, post by post in time order.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigie.functions.sentiment import display_label
+from vigie.operators import post_report as PR
 from vigie.operators import posts as P
 from vigie.operators.influence import influence, mention_links
 from vigie.sources.posts import corpus_table, scored_table
@@ -54,6 +55,10 @@ def sample_posts_by_class(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- scored folder report ----------------------------------------------------
 
+def _counts(spark: SparkSession, folder: str, *kinds: str) -> DataFrame:
+    return PR.count_features(scored_table(spark, folder), kinds)
+
+
 def load_scored_posts(spark: SparkSession, folder: str) -> DataFrame:
     scored = scored_table(spark, folder)
     return scored.withColumn("sentiment_label", display_label(F.col("predicted_sentiment")))
@@ -64,47 +69,47 @@ def prediction_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentiment_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    return P.sentiment_timeline(scored_table(spark, folder))
+    return PR.sentiment_timeline(_counts(spark, folder, PR.TIME))
 
 
 def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return P.user_profiles(scored_table(spark, folder))
+    return PR.user_profiles(_counts(spark, folder, PR.USER))
 
 
 def most_active_users(spark: SparkSession, folder: str) -> DataFrame:
-    return P.most_active_users(P.user_profiles(scored_table(spark, folder)))
+    return PR.most_active_users(user_profiles(spark, folder))
 
 
 def most_positive_users(spark: SparkSession, folder: str) -> DataFrame:
-    return P.most_positive_users(P.user_profiles(scored_table(spark, folder)))
+    return PR.most_positive_users(user_profiles(spark, folder))
 
 
 def top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
-    return P.top_entities(scored_table(spark, folder), "#", "hashtag", 20)
+    return PR.top_entities(_counts(spark, folder, PR.HASHTAG), PR.HASHTAG, 20)
 
 
 def top_mentions(spark: SparkSession, folder: str) -> DataFrame:
-    return P.top_entities(scored_table(spark, folder), "@", "mention", 15)
+    return PR.top_entities(_counts(spark, folder, PR.MENTION), PR.MENTION, 15)
 
 
 def hashtags_by_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    return P.hashtags_by_sentiment(scored_table(spark, folder))
+    return PR.hashtags_by_sentiment(_counts(spark, folder, PR.HASHTAG))
 
 
 def word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
-    return P.word_frequencies(scored_table(spark, folder))
+    return PR.word_frequencies(_counts(spark, folder, PR.WORD))
 
 
 def activity_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return P.activity_matrix(scored_table(spark, folder))
+    return PR.activity_matrix(_counts(spark, folder, PR.TIME))
 
 
 def alert_minutes(spark: SparkSession, folder: str) -> DataFrame:
-    return P.alert_minutes(scored_table(spark, folder))
+    return PR.alert_minutes(_counts(spark, folder, PR.TIME))
 
 
 def post_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return P.post_kpis(scored_table(spark, folder))
+    return PR.post_kpis(stored(_counts(spark, folder, PR.TIME, PR.USER, PR.HASHTAG, PR.MENTION), "post_counts"))
 
 
 def cumulative_sentiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,24 +155,24 @@ def sentiment_report_sections(spark: SparkSession, folder: str) -> DataFrame:
     """The whole report as one long table of ``section, key, measure, value``.
 
     Each section is one of the report's jobs.  Times are seconds since 1970 in values and
-    UTC text in keys.
+    UTC text in keys.  The posts are read twice: for all counts, and for the running ones.
     """
-    scored = scored_table(spark, folder)
-    profiles = stored(P.user_profiles(scored), "report/user_profiles")
+    counts = stored(PR.count_features(scored_table(spark, folder)), "report/counts")
+    profiles = stored(PR.user_profiles(counts), "report/user_profiles")
     sections = [
-        _section("classes", P.class_distribution(load_scored_posts(spark, folder), "sentiment_label"), "sentiment_label"),
-        _section("sentiment_timeline", P.sentiment_timeline(scored), "bin_start"),
-        _section("cumulative_sentiment", P.cumulative_sentiment(scored), "seq"),
-        _section("most_active_users", P.most_active_users(profiles), "user"),
-        _section("most_positive_users", P.most_positive_users(profiles), "user"),
+        _section("classes", PR.class_shares(counts), "sentiment_label"),
+        _section("sentiment_timeline", PR.sentiment_timeline(counts), "bin_start"),
+        _section("cumulative_sentiment", P.cumulative_sentiment(scored_table(spark, folder)), "seq"),
+        _section("most_active_users", PR.most_active_users(profiles), "user"),
+        _section("most_positive_users", PR.most_positive_users(profiles), "user"),
         _section("user_profiles", profiles.where("active"), "user"),
-        _section("top_hashtags", P.top_entities(scored, "#", "hashtag", 20), "hashtag"),
-        _section("hashtags_by_sentiment", P.hashtags_by_sentiment(scored), "class", "hashtag"),
-        _section("top_mentions", P.top_entities(scored, "@", "mention", 15), "mention"),
-        _section("word_frequencies", P.word_frequencies(scored), "group", "word"),
-        _section("activity_matrix", P.activity_matrix(scored), "minute"),
-        _section("alert_minutes", P.alert_minutes(scored), "minute"),
-        _section("post_kpis", P.post_kpis(scored)),
+        _section("top_hashtags", PR.top_entities(counts, PR.HASHTAG, 20), "hashtag"),
+        _section("hashtags_by_sentiment", PR.hashtags_by_sentiment(counts), "class", "hashtag"),
+        _section("top_mentions", PR.top_entities(counts, PR.MENTION, 15), "mention"),
+        _section("word_frequencies", PR.word_frequencies(counts), "group", "word"),
+        _section("activity_matrix", PR.activity_matrix(counts), "minute"),
+        _section("alert_minutes", PR.alert_minutes(counts), "minute"),
+        _section("post_kpis", PR.post_kpis(counts)),
     ]
     return reduce(DataFrame.unionByName, sections)
 
