@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import spark_rows
 from vigie.plans import streams as PS
-from vigie.sources.posts import TOPIC_SCHEMA, read_topic_files
+from vigie.sources.posts import TOPIC_SCHEMA, read_topic, read_topic_files, topic_options
 from vigie.streaming.archive import archive_records, read_archive, read_quarantine
 from vigie.streaming.live_tables import LiveTable
 from vigie.streaming.messages import parse_messages
@@ -132,3 +132,24 @@ def test_archive_of_nothing(spark, tmp_path):
     topic.add()
     archive_records(topic.records(), archive).awaitTermination()
     assert read_archive(spark, archive).count() == read_quarantine(spark, archive).count() == 0
+
+
+def test_subscription_options():
+    assert topic_options("b1:9092,b2:9092", "posts", max_per_trigger=5000, **{"kafka.security.protocol": "SSL"}) == {
+        "kafka.bootstrap.servers": "b1:9092,b2:9092", "subscribe": "posts", "startingOffsets": "earliest", "failOnDataLoss": "true",
+        "maxOffsetsPerTrigger": "5000", "kafka.security.protocol": "SSL",
+    }
+
+
+def test_raw_records_feed_all_live_jobs(spark, tmp_path):
+    topic = Topic(spark, tmp_path / "topic")
+    topic.add(message(1, "#one"), message(1, "#one"), b"ping")
+    queries = PS.follow_topic(spark, read_topic(spark, {"path": topic.folder}, fmt="parquet"), str(tmp_path / "work"))
+    try:
+        for query in queries.values():
+            query.processAllAvailable()
+        assert [r.occurrences for r in spark.table("global_temp.hashtags_by_window").collect()] == [2]
+        assert read_archive(spark, f"{tmp_path}/work/archive").count() == 1
+    finally:
+        for query in queries.values():
+            query.stop()

@@ -102,6 +102,15 @@ def live_indicators(spark: SparkSession, posts: DataFrame, work_dir: str, latene
     }
 
 
+def follow_topic(spark: SparkSession, records: DataFrame, work_dir: str, lateness: str | None = None) -> dict[str, StreamingQuery]:
+    """Start all jobs that watch a live topic on its raw records: the six indicators and the archive.
+
+    With the same ``work_dir`` a later run goes on where this one was stopped.
+    """
+    queries = live_indicators(spark, parse_messages(records), f"{work_dir}/indicators", lateness)
+    return queries | {"archive": archive_records(records, f"{work_dir}/archive", every="1 minute")}
+
+
 def live_sentiment_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """The live indicator job: six published tables, read with SQL while running, then stopped."""
     queries = live_indicators(spark, stream_posts(spark, folder), fresh_dir(spark, "live"))

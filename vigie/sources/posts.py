@@ -81,26 +81,37 @@ def read_line_stream(spark: SparkSession, path: str, fmt: str = "text", **option
     return reader.load(path) if fmt != "socket" else reader.load()
 
 
-def read_topic(
-    spark: SparkSession,
+def topic_options(
     servers: str,
     topic: str,
     offsets: str = "earliest",
     max_per_trigger: int | None = None,
     min_partitions: int | None = None,
-) -> DataFrame:
-    """Subscribe to one Kafka topic (needs the Kafka connector on the classpath)."""
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", offsets)
-    )
-    if max_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
-    if min_partitions:
-        reader = reader.option("minPartitions", str(min_partitions))
-    return reader.load()
+    **more: str,
+) -> dict[str, str]:
+    """How to subscribe to one topic of a Kafka broker.
+
+    ``offsets`` counts only when a stream starts for the first time; later runs go on from
+    their checkpoint.  If the broker has deleted records that a stream still needs, the stream
+    fails instead of passing over them.  ``more`` takes further options of the connector as they
+    are called there, such as ``{"kafka.security.protocol": "SSL"}``.
+    """
+    options = {
+        "kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": offsets, "failOnDataLoss": "true",
+        "maxOffsetsPerTrigger": max_per_trigger, "minPartitions": min_partitions, **more,
+    }
+    return {name: str(value) for name, value in options.items() if value is not None}
+
+
+def read_topic(spark: SparkSession, options: dict[str, str], fmt: str = "kafka") -> DataFrame:
+    """The raw records of a live topic, in the layout that all stream jobs take.
+
+    Needs Spark's Kafka connector on the classpath; ``fmt`` names another source of such records.
+    """
+    records = spark.readStream.format(fmt).options(**options)
+    if fmt != "kafka":
+        records = records.schema(TOPIC_SCHEMA)
+    return records.load().select(*TOPIC_SCHEMA.names)
 
 
 def read_topic_files(
