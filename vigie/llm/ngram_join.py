@@ -21,13 +21,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigie.llm.components import connected_components
 from vigie.llm.shingles import grouped_sets, mixed
 from vigie.operators.common import broadcast_if_small
-from vigie.sources.tables import stored
+from vigie.sources.tables import stored, temporary_tables
 
 #: A shingle is frequent from this number of documents on.
 FREQUENT = 32
@@ -144,9 +144,12 @@ def _indexed(docs: DataFrame, frequent: np.ndarray, similarity: Similarity) -> D
                 [_signed(np.concatenate([*entries, np.empty(0, np.uint64)])), _signed(nodes)], names=["signature", "node"]
             )
 
-    entries = stored(docs.mapInArrow(index, "signature long, node long"), "ngram_join/entries")
-    shared = stored(entries.groupBy("signature").count().where("count > 1").select("signature"), "ngram_join/shared")
-    index = stored(entries.join(shared, "signature").distinct(), "ngram_join/index")
+    # Most entries stand alone and go here; one shuffle brings equal ones together.
+    equal = Window.partitionBy("signature")
+    entries = docs.mapInArrow(index, "signature long, node long").withColumns(
+        {"first": F.min("node").over(equal), "last": F.max("node").over(equal)}
+    )
+    index = stored(entries.where("first <> last").select("signature", "node").distinct(), "ngram_join/index")
     # Two similar documents share many entries; of entries with the same nodes one is enough.
     nodes = [F.count("node"), F.min("node"), F.max("node"), F.bit_xor(F.xxhash64("node"))]
     lists = index.groupBy("signature").agg(*[n.alias(f"list_{i}") for i, n in enumerate(nodes)]).where("list_0 > 1")
@@ -243,7 +246,8 @@ def similar_groups(
     wide = stored(wide, "ngram_join/wide")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        return stored(_verified(pairs, docs, nodes, wide, similarity), "ngram_join/links")
+        with temporary_tables(docs.sparkSession):
+            return stored(_verified(pairs, docs, nodes, wide, similarity), "ngram_join/links", lasting=True)
 
     # First all entries prefer the same centres, then each entry one of its own from a component that is left.
     seen = links = docs.sparkSession.createDataFrame([], "a long, b long")
@@ -278,7 +282,8 @@ def keep_one_of_each(
             F.monotonically_increasing_id().alias("number"), F.col(text_col).alias("text"), F.struct(*docs.columns).alias("row")
         )
         return keep_one_of_each(stored(numbered, "ngram_join/numbered"), similarity, "number", "text").select("row.*")
-    groups = similar_groups(docs, similarity, id_col, text_col)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col))
-    dropped = broadcast_if_small(stored(dropped, "ngram_join/dropped"), ROWS_TO_BROADCAST)
-    return docs.join(dropped, id_col, "left_anti")
+    with temporary_tables(docs.sparkSession):
+        groups = similar_groups(docs, similarity, id_col, text_col)
+        dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col))
+        dropped = stored(dropped, "ngram_join/dropped", lasting=True)
+    return docs.join(broadcast_if_small(dropped, ROWS_TO_BROADCAST), id_col, "left_anti")
