@@ -8,6 +8,7 @@ import pytest
 from vigie.sources.letters import list_documents
 from vigie.sources.match_tables import WIDE_COLUMNS, first_match_table, read_match_table, sniff_delimiter, write_match_table
 from vigie.sources.posts import read_posts_csv
+from vigie.sources.tables import stored, temporary_tables
 
 
 def fresh():
@@ -88,3 +89,23 @@ def test_line_breaks_survive_and_the_first_match_table_is_taken(spark):
     assert sorted(map(tuple, rows.select("date", "competition", "notes").collect())) == sorted(map(tuple, df.collect()))
     with pytest.raises(ValueError):
         first_match_table(spark, paths[:3])
+
+
+def test_temporary_tables_are_emptied_but_for_lasting_ones(spark):
+    folders = []
+
+    def store(n: int, **how: bool) -> None:
+        folders.append(os.path.dirname(stored(spark.range(n), "tests/temporary", **how).inputFiles()[0]))
+
+    def rows() -> list[int]:
+        return [spark.read.parquet(folder).count() for folder in folders]
+
+    with temporary_tables(spark):
+        store(1)
+        with temporary_tables(spark):
+            store(2)
+            store(3, lasting=True)
+        assert rows() == [1, 0, 3]
+        store(4, lasting=True)
+    store(5)
+    assert rows() == [0, 0, 0, 4, 5]

@@ -41,8 +41,7 @@ def shared_dir(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-        path = tempfile.mkdtemp(prefix="vigie-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        path = tempfile.mkdtemp(prefix="vigie-")  # later calls get it from the context
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
