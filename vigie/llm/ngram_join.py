@@ -146,10 +146,12 @@ def _indexed(docs: DataFrame, frequent: np.ndarray, similarity: Similarity) -> D
 
     # Most entries stand alone and go here; one shuffle brings equal ones together.
     equal = Window.partitionBy("signature")
-    entries = docs.mapInArrow(index, "signature long, node long").withColumns(
-        {"first": F.min("node").over(equal), "last": F.max("node").over(equal)}
-    )
-    index = stored(entries.where("first <> last").select("signature", "node").distinct(), "ngram_join/index")
+    with temporary_tables(docs.sparkSession):
+        # Stored first, so that no task holds texts and sorts entries at once.
+        entries = stored(docs.mapInArrow(index, "signature long, node long"), "ngram_join/entries")
+        spans = entries.withColumns({"first": F.min("node").over(equal), "last": F.max("node").over(equal)})
+        shared = spans.where("first <> last").select("signature", "node").distinct()
+        index = stored(shared, "ngram_join/index", lasting=True)
     # Two similar documents share many entries; of entries with the same nodes one is enough.
     nodes = [F.count("node"), F.min("node"), F.max("node"), F.bit_xor(F.xxhash64("node"))]
     lists = index.groupBy("signature").agg(*[n.alias(f"list_{i}") for i, n in enumerate(nodes)]).where("list_0 > 1")

@@ -11,7 +11,7 @@ import xxhash
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
 #: Texts are taken in groups of about this many bytes.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 
 
 class _WordHashes(dict):
