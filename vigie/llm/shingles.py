@@ -60,3 +60,5 @@ def grouped_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tupl
         for start in range(0, batch.num_rows, rows_at_once):
             rows = batch.slice(start, rows_at_once)
             yield rows, shingle_sets(rows.column("text").to_pylist(), width, hashes)
+        # Workers are used again by later tasks; without this they keep the largest batch's memory.
+        pa.default_memory_pool().release_unused()

@@ -83,6 +83,7 @@ def encoded_batches(
         for start in range(0, batch.num_rows, texts_at_once):
             part = batch.slice(start, texts_at_once)
             yield part, [encoder.encode(text) + end for text in part.column("text").to_pylist()]
+        pa.default_memory_pool().release_unused()  # or later tasks of this worker would find it taken
 
 
 def id_lists(encoded: list[bytes]) -> pa.ListArray:
