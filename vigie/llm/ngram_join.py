@@ -40,6 +40,8 @@ SKETCH = [f"sketch_{i}" for i in range(SKETCH_BITS // 64)]
 #: Sets with more shingles than this have a second, wider sketch, as the first tells little about them.
 LARGE_SET = 2000
 WIDE_SKETCH_BITS = 8192
+#: Index entries are sorted in parts of about this many, which take some 50 MB each.
+ENTRIES_PER_PART = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -149,7 +151,8 @@ def _indexed(docs: DataFrame, frequent: np.ndarray, similarity: Similarity) -> D
     with temporary_tables(docs.sparkSession):
         # Stored first, so that no task holds texts and sorts entries at once.
         entries = stored(docs.mapInArrow(index, "signature long, node long"), "ngram_join/entries")
-        spans = entries.withColumns({"first": F.min("node").over(equal), "last": F.max("node").over(equal)})
+        dealt = entries.repartition(entries.count() // ENTRIES_PER_PART + 1, "signature")
+        spans = dealt.withColumns({"first": F.min("node").over(equal), "last": F.max("node").over(equal)})
         shared = spans.where("first <> last").select("signature", "node").distinct()
         index = stored(shared, "ngram_join/index", lasting=True)
     # Two similar documents share many entries; of entries with the same nodes one is enough.
