@@ -4,8 +4,8 @@ A document may belong to several sources.  Documents with the same set of source
 form a pattern, and the flow routes words from patterns to the sources' quotas.
 A pattern's first copy costs nothing and each further copy costs more than the one
 before, so nothing is repeated while unused words can do.  Within a pattern,
-documents are then selected in a seeded order.  The last words of a pattern's quota are
-filled by the documents left whose sizes add up to it best.
+documents are then selected in a seeded order, long and short ones alike.  Only the last
+few documents are chosen by size: those whose sizes add up best to what is left of the quota.
 
 The plan is made on one row per pattern, and on one per pattern and size for the last
 words; its size depends on the sources and on the sizes that occur, not on the documents.
@@ -13,7 +13,7 @@ words; its size depends on the sources and on the sizes that occur, not on the d
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +27,9 @@ from vigie.sources.tables import stored
 Source = str | None
 Pattern = tuple[Source, ...]
 
-#: So many words of each pattern's quota are filled by size.  A smaller quota is filled by size altogether.
+#: About so many documents of each pattern, the last ones, are chosen by their sizes.
+LAST_DOCUMENTS = 4
+#: The best choice of sizes is searched for up to so many words; long documents fill what is above.
 FILLED_BY_SIZE = 1 << 18
 #: The list of documents in the mix is broadcast up to this size (about 50 MB).
 ROWS_TO_BROADCAST = 1_000_000
@@ -105,6 +107,27 @@ def route(patterns: dict[Pattern, int], quotas: dict[Source, int], most_copies:
     return {p: sum(by.values()) for p, by in flow.items()}
 
 
+def spread(gap: int, counts: dict[int, int]) -> dict[int, int]:
+    """How many documents of each size to take, so that every size gives about the same share of its documents.
+
+    This continues the seeded order where a very long document did not fit and left a wide
+    gap behind.  Documents that are long beside the gap are left out, and so are the gap's
+    last words, about ``LAST_DOCUMENTS`` documents of mean length.
+    """
+    short = {size: count for size, count in counts.items() if size * LAST_DOCUMENTS <= gap}
+    number, words = sum(short.values()), sum(size * count for size, count in short.items())
+    taken: dict[int, int] = {}
+    if not number or (aim := gap - LAST_DOCUMENTS * words / number) <= 0:
+        return taken
+    share, due = min(aim / words, 1), 0.5
+    for size, count in short.items():
+        due += share * count
+        taken[size] = min(int(due), count, gap // size)
+        due -= taken[size]
+        gap -= taken[size] * size
+    return taken
+
+
 def fill(gap: int, counts: dict[int, int]) -> dict[int, int]:
     """How many documents of each size to take, so that they have ``gap`` words or as few less as possible.
 
@@ -155,7 +178,10 @@ def _filled(left: DataFrame, quotas: dict[Pattern, int]) -> DataFrame:
     for pattern in sorted(found, key=lambda p: [source_order(s) for s in p]):
         sizes = sorted(found[pattern], key=lambda r: r["first"])
         counts = {r["size"]: r["count"] for r in sizes}
-        for size, number in fill(quotas[pattern] - min(r.ahead for r in sizes), counts).items():
+        gap = quotas[pattern] - min(r.ahead for r in sizes)
+        evenly = Counter(spread(gap, counts))
+        gap -= sum(size * number for size, number in evenly.items())
+        for size, number in (evenly + Counter(fill(gap, {n: c - evenly[n] for n, c in counts.items()}))).items():
             picks.append((list(pattern), size, len(picks), before + number))
             before += counts[size]
     schema = "sources array<string>, size long, pick long, last long"
@@ -188,7 +214,9 @@ def mix(
     )
     rows = running_totals(rows, ["sources", "hash", "doc_id"], {"number": F.lit(1), "words": F.col("size")}, "mixing/order")
     rows = stored(rows, "mixing/rows")
-    groups = rows.groupBy("sources").agg(F.sum("size").alias("size"), F.min(F.col("words") - F.col("size")).alias("first"))
+    groups = rows.groupBy("sources").agg(
+        F.sum("size").alias("size"), F.min(F.col("words") - F.col("size")).alias("first"), F.ceil(F.avg("size")).alias("mean")
+    )
     groups = groups.collect()  # one row per pattern
     patterns = {tuple(g.sources): g.size for g in groups}
     sizes: dict[Source, int] = defaultdict(int)
@@ -201,14 +229,14 @@ def mix(
     plan = []
     for g in groups:
         whole, rest = divmod(taken[tuple(g.sources)], g.size) if g.size else (1, 0)
-        plan.append((g.sources, whole, rest, g.first))
+        plan.append((g.sources, whole, rest, rest - LAST_DOCUMENTS * g.mean, g.first))
     schema = T.StructType([
         T.StructField("sources", T.ArrayType(T.StringType())), T.StructField("whole", T.LongType()),
-        T.StructField("rest", T.LongType()), T.StructField("first", T.LongType()),
+        T.StructField("rest", T.LongType()), T.StructField("in_order", T.LongType()), T.StructField("first", T.LongType()),
     ])
     planned = rows.join(F.broadcast(rows.sparkSession.createDataFrame(plan, schema)), "sources")
     planned = planned.withColumn("ahead", F.col("words") - F.col("size") - F.col("first"))
-    in_order = F.col("ahead") + F.col("size") <= F.col("rest") - FILLED_BY_SIZE
+    in_order = F.col("ahead") + F.col("size") <= F.col("in_order")
     left = planned.where(~in_order & (F.col("rest") > 0) & (F.col("size") > 0))
     filled = stored(_filled(left, {p: words % patterns[p] for p, words in taken.items() if patterns[p]}), "mixing/filled")
     filled = broadcast_if_small(filled.withColumn("fills", F.lit(1)), ROWS_TO_BROADCAST)

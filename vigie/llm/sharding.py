@@ -50,23 +50,28 @@ def hilbert_index(cell: tuple[int, ...], bits: int) -> int:
     return index
 
 
-def _as_number(column: str, kind: str) -> Column:
-    """A number that keeps the column's order; of a text, it has the first seven bytes."""
-    if kind != "string":
-        return F.col(column).cast("double")
-    head = F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 7)), 14, "0")
-    return F.conv(head, 16, 10).cast("double")
+def _text_cuts(rows: DataFrame, column: str, shares: list[float]) -> list[str | None]:
+    """The first values that, with all before them, hold these shares of the rows.
+
+    Each distinct value is counted once, so a frequent one costs no more than others.
+    """
+    counts = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    upto = running_totals(counts, ["value"], {"upto": F.col("rows")}, "sharding/values")
+    total = upto.agg(F.max("upto")).first()[0] or 0
+    return list(upto.agg(*[F.min(F.when(F.col("upto") >= share * total, F.col("value"))) for share in shares]).first())
 
 
 def curve_position(rows: DataFrame, columns: list[str], bits: int = CELL_BITS) -> Column:
     """Where on the curve a row's cell lies.  Cells hold about equally many rows; nulls are in the first."""
     kinds = dict(rows.dtypes)
-    numbers = [_as_number(c, kinds[c]) for c in columns]
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = rows.agg(*[F.percentile_approx(n, shares).alias(f"cuts_{i}") for i, n in enumerate(numbers)]).first()
+    numbers = {c: F.col(c).cast("double") for c in columns if kinds[c] != "string"}
+    quantiles = rows.agg(F.lit(0), *[F.percentile_approx(n, shares).alias(c) for c, n in numbers.items()]).first()
     cell = F.lit(0)
-    for number, at in zip(numbers, cuts, strict=True):
-        coordinate = sum((F.coalesce(number > cut, F.lit(False)).cast("int") for cut in at or []), F.lit(0))
+    for column in columns:
+        value = numbers.get(column, F.col(column))
+        cuts = quantiles[column] if column in numbers else _text_cuts(rows, column, shares)
+        coordinate = sum((F.coalesce(value > F.lit(cut), F.lit(False)).cast("int") for cut in cuts or []), F.lit(0))
         cell = cell * (1 << bits) + coordinate
     grid = itertools.product(range(1 << bits), repeat=len(columns))
     curve = ",".join(str(hilbert_index(c, bits)) for c in grid)
@@ -77,8 +82,10 @@ def assign_shards(rows: DataFrame, columns: list[str], tie_breaker: str = "doc_i
     """Add ``shard`` and ``slot`` (the row's place in its shard, from 0).
 
     Rows are in the order of the curve over ``columns`` and, within a cell, of
-    ``tie_breaker``.  The shards' row counts differ by one at most.
+    ``tie_breaker``.  The shards' row counts differ by one at most.  Repeated rows get
+    slots of their own.  Columns that are already named ``shard`` or ``slot`` are replaced.
     """
+    rows = rows.drop("shard", "slot")
     total = rows.count()
     packed = rows.select(
         curve_position(rows, columns).alias("curve"), F.col(tie_breaker).alias("tie"),
