@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+from vigie.llm import worker_memory
+
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
 #: Texts are taken in groups of about this many bytes.
@@ -54,11 +56,11 @@ def shingle_sets(texts: list[str | None], width: int, hashes: dict[bytes, int])
 
 def grouped_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Rows with a ``text`` column in groups of bounded size, with their shingle sets."""
+    worker_memory.drop_kept()
     hashes = _WordHashes()
     for batch in batches:
         rows_at_once = max(1, batch.num_rows * GROUP_BYTES // max(batch.nbytes, 1))
         for start in range(0, batch.num_rows, rows_at_once):
             rows = batch.slice(start, rows_at_once)
             yield rows, shingle_sets(rows.column("text").to_pylist(), width, hashes)
-        # Workers are used again by later tasks; without this they keep the largest batch's memory.
-        pa.default_memory_pool().release_unused()
+        worker_memory.give_back()

@@ -6,12 +6,13 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from vigie.llm import worker_memory
+
 # White space in Unicode's sense.  Python's \s has four control characters more.
 _SPACE = r"\t-\r \x85\xa0  -     　"
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz" + "".join(map(chr, {*range(0xC0, 0x100)} - {0xD7, 0xF7}))
@@ -67,11 +68,10 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, _PIECE.findall(text or "")))
 
 
-@lru_cache(maxsize=1)
 def word_encoder(tokenizer_file: str) -> WordEncoder:
     """The encoder of this Python worker, which goes on using it in its later tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks keep the cores busy
-    return WordEncoder(tokenizer_file)
+    return worker_memory.keep(f"encoder {tokenizer_file}", lambda: WordEncoder(tokenizer_file))
 
 
 def encoded_batches(
@@ -83,7 +83,7 @@ def encoded_batches(
         for start in range(0, batch.num_rows, texts_at_once):
             part = batch.slice(start, texts_at_once)
             yield part, [encoder.encode(text) + end for text in part.column("text").to_pylist()]
-        pa.default_memory_pool().release_unused()  # or later tasks of this worker would find it taken
+        worker_memory.give_back()
 
 
 def id_lists(encoded: list[bytes]) -> pa.ListArray:
