@@ -29,6 +29,8 @@ SPACES = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SHORTEST_LINE = 40
 LEAST_DOCUMENTS = 5
+#: The lines get more shards once a shard would have more shared lines than this.
+LINES_PER_SHARD = 500_000
 #: Filters are broadcast up to this total; beyond it every line is looked up in the exact table.
 MAX_FILTER_BYTES = 64 << 20
 
@@ -65,14 +67,14 @@ def _keyed(lines: DataFrame) -> DataFrame:
     return long_lines.select(*others, F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
 
 
-def _shard(shards: int) -> Column:
-    return F.pmod(F.col("b"), F.lit(shards)).cast("int").alias("shard")
+def _shard_number(shards: int) -> Column:
+    return F.pmod(F.col("b"), F.lit(shards)).cast("int")
 
 
 def _changed_filters(filters: DataFrame, changes: DataFrame, shards: int) -> DataFrame:
     """Apply ``changes`` (``a, b, added``) to the shards' filters.
 
-    An overfull filter becomes null, which sends all lines of its shard to the exact table.
+    An overfull filter becomes null.  Until it is built anew, all lines of its shard go to the exact table.
     """
 
     def change(shard: tuple[int], old: pd.DataFrame, keys: pd.DataFrame) -> pd.DataFrame:
@@ -84,7 +86,7 @@ def _changed_filters(filters: DataFrame, changes: DataFrame, shards: int) -> Dat
         fits = cuckoo.add(hashes[added])
         return pd.DataFrame({"shard": [shard[0]], "filter": [cuckoo.to_bytes() if fits else None]})
 
-    keyed = changes.select(_shard(shards), "a", "added")
+    keyed = changes.select(_shard_number(shards).alias("shard"), "a", "added")
     both = filters.groupBy("shard").cogroup(keyed.groupBy("shard"))
     return stored(both.applyInPandas(change, FILTERS), "line_dedup/filters")
 
@@ -94,23 +96,37 @@ def _counted(references: DataFrame) -> DataFrame:
 
 
 def build_index(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> LineIndex:
-    """The index of these documents.  Choose ``shards`` so that each has at most some million shared lines."""
+    """The index of these documents, with ``shards`` filters at least.  Their number grows with the shared lines."""
     new = docs.sparkSession.createDataFrame
     empty = LineIndex(new([], REFERENCES), new([], COUNTS), new([], FILTERS), shards)
     return insert(empty, docs, id_col, text_col)
 
 
 def insert(index: LineIndex, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LineIndex:
-    """The index with these documents added."""
+    """The index with these documents added.
+
+    If the shared lines outgrow the shards, all filters are built anew with more of
+    them.  An overfull filter is built anew on its own.
+    """
     lines = F.array_distinct(F.transform(_lines(F.col(text_col)), _plain))
     new = stored(_keyed(docs.select(F.col(id_col).alias("doc_id"), F.explode(lines).alias("line"))), "line_dedup/references")
     before = index.counts.withColumn("before", F.col("documents"))
     both = before.unionByName(_counted(new).withColumn("before", F.lit(0).cast("long")))
     sums = [F.sum("documents").alias("documents"), F.max("keep_id").alias("keep_id"), F.sum("before").alias("before")]
     counts = stored(both.groupBy("a", "b").agg(*sums), "line_dedup/counts")
-    risen = counts.where((F.col("documents") >= LEAST_DOCUMENTS) & (F.col("before") < LEAST_DOCUMENTS))
-    filters = _changed_filters(index.filters, risen.withColumn("added", F.lit(True)), index.shards)
-    return LineIndex(index.references.unionByName(new), counts.drop("before"), filters, index.shards)
+    shared = counts.where(F.col("documents") >= LEAST_DOCUMENTS).withColumn("added", F.lit(True))
+    none = docs.sparkSession.createDataFrame([], FILTERS)
+    shards, lines_now = index.shards, shared.count()
+    if lines_now > shards * LINES_PER_SHARD:
+        shards = 2 * -(-lines_now // LINES_PER_SHARD)
+        filters = _changed_filters(none, shared, shards)
+    else:
+        filters = _changed_filters(index.filters, shared.where(F.col("before") < LEAST_DOCUMENTS), shards)
+    overfull = [r.shard for r in filters.where("filter IS NULL").select("shard").collect()]  # one row per shard at most
+    if overfull:
+        again = _changed_filters(none, shared.where(_shard_number(shards).isin(overfull)), shards)
+        filters = filters.where("filter IS NOT NULL").unionByName(again)
+    return LineIndex(index.references.unionByName(new), counts.drop("before"), filters, shards)
 
 
 def delete(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
@@ -140,7 +156,7 @@ def _may_be_shared(lines: DataFrame, index: LineIndex) -> DataFrame:
             found[of_shard] = table is None or CuckooFilter(np.frombuffer(table, np.uint16).reshape(-1, 4)).has(hashes[of_shard])
         return pa.array(found)
 
-    return lines.where(passes(_shard(index.shards), "a"))
+    return lines.where(passes(_shard_number(index.shards), "a"))
 
 
 def drop_shared_lines(docs: DataFrame, index: LineIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
