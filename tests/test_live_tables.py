@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import spark_rows
 from vigie.plans import streams as PS
@@ -153,3 +154,21 @@ def test_raw_records_feed_all_live_jobs(spark, tmp_path):
     finally:
         for query in queries.values():
             query.stop()
+
+
+def test_records_of_one_file_are_typed_by_many_tasks(spark, tmp_path):
+    topic = Topic(spark, tmp_path / "topic")
+    topic.add(*[message(m % 60, f"post {m}") for m in range(200)])
+    tasks = []
+
+    def count_tasks(posts, _epoch) -> None:
+        tasks.append(posts.select(F.spark_partition_id()).distinct().count())
+
+    posts = PS.posts_from_files(spark, topic.folder)
+    query = posts.writeStream.foreachBatch(count_tasks).option("checkpointLocation", str(tmp_path / "checkpoint"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # few records would be put together again
+    try:
+        query.trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(tasks) > 1

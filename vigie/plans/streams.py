@@ -20,8 +20,13 @@ def stream_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def posts_from_files(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
-    """Topic records landed under ``path``, read as a stream and typed."""
-    return parse_messages(read_topic_files(spark, path, max_files_per_trigger))
+    """Topic records landed under ``path``, read as a stream and typed.
+
+    A large file can come as one piece.  Its records are dealt over the cluster before they
+    are typed, which costs far more than moving them.
+    """
+    records = read_topic_files(spark, path, max_files_per_trigger)
+    return parse_messages(records.repartition("partition", "offset"))
 
 
 def parse_post_stream(spark: SparkSession, folder: str) -> DataFrame:
