@@ -102,28 +102,36 @@ def _sized_for_iterations(features: DataFrame, rows: int) -> DataFrame:
 def train(train_rows: DataFrame) -> PipelineModel:
     """Fit every stage on the training rows only; a block whose vocabulary is empty is left out.
 
-    The tokenized training rows are persisted for the passes that follow (three
-    vocabularies, three IDFs, the classifier's iterations) and released after.
+    Only what later passes read is persisted: the tokens for the three vocabularies,
+    then the counted terms for the three IDFs and the classifier.  N-grams are formed
+    anew in each pass, as they take far more room than the tokens.
     """
-    text = PipelineModel(stages=text_stages())
-    tokens = text.transform(train_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    split, ngrams = text_stages()[:2], text_stages()[2:]
+    tokens = PipelineModel(stages=split).transform(train_rows).select("label", "tokens").persist(StorageLevel.MEMORY_AND_DISK)
+    counted = None
     try:
+        terms = PipelineModel(stages=ngrams).transform(tokens)
         vocabularies, weights, kept = [], [], []
         for name, col, cap in BLOCKS:
-            cv = CountVectorizer(inputCol=col, outputCol=f"{name}_tf", vocabSize=cap, minDF=MIN_DF).fit(tokens)
+            cv = CountVectorizer(inputCol=col, outputCol=f"{name}_tf", vocabSize=cap, minDF=MIN_DF).fit(terms)
             if cv.vocabulary:
                 vocabularies.append(cv)
                 kept.append(name)
         if not kept:
             raise ValueError("no vocabulary term reaches the minimum document frequency")
-        counted = PipelineModel(stages=vocabularies).transform(tokens)
+        counted = PipelineModel(stages=vocabularies).transform(terms).select("label", *[f"{name}_tf" for name in kept])
+        counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = counted.count()
+        tokens.unpersist()
         for name in kept:
             weights.append(IDF(inputCol=f"{name}_tf", outputCol=f"{name}_tfidf").fit(counted))
         assembler = VectorAssembler(inputCols=[f"{n}_tfidf" for n in kept], outputCol="features")
         features = assembler.transform(PipelineModel(stages=weights).transform(counted))
-        model = classifier().fit(_sized_for_iterations(features, tokens.count()))
+        model = classifier().fit(_sized_for_iterations(features, rows))
     finally:
         tokens.unpersist()
+        if counted is not None:
+            counted.unpersist()
     return PipelineModel(stages=text_stages() + vocabularies + weights + [assembler, model])
 
 
