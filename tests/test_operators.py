@@ -273,3 +273,12 @@ def test_running_counts_split_a_hot_event_time(spark):
         neg += r[4] == 0.0
         want.append((i, r[0], pos, neg))
     assert got == want
+
+
+def test_training_iterates_on_features_without_a_description_of_every_term(spark, monkeypatch):
+    rows = spark.createDataFrame([(float(i % 2), ["good day", "bad night"][i % 2]) for i in range(12)], "label double, clean_text string")
+    seen, sized = [], C._sized_for_iterations
+    monkeypatch.setattr(C, "_sized_for_iterations", lambda features, n: seen.append(features) or sized(features, n))
+    model = C.train(rows)
+    assert [f.schema["features"].metadata for f in seen] == [{}]
+    assert [r.prediction == r.label for r in C.score(model, rows).collect()] == [True] * 12

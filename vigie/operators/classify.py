@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from vigie.functions.common import explode_rows, let
 from vigie.functions.sentiment import sentiment_label01
 from vigie.functions.text import clean_post_text
+from vigie.sources.tables import stored, temporary_tables
 
 # Model settings: vocabulary caps per block, minimum document frequency,
 # iterations and L2 strength of the logistic regression.
@@ -102,37 +103,39 @@ def _sized_for_iterations(features: DataFrame, rows: int) -> DataFrame:
 def train(train_rows: DataFrame) -> PipelineModel:
     """Fit every stage on the training rows only; a block whose vocabulary is empty is left out.
 
-    Only what later passes read is persisted: the tokens for the three vocabularies,
-    then the counted terms for the three IDFs and the classifier.  N-grams are formed
-    anew in each pass, as they take far more room than the tokens.
+    Only what later passes read is kept: the tokens for the vocabularies, the counted
+    terms for the IDFs, then the features.  Spark sends the schema of its rows and the steps
+    that lead to them along with every iteration.  So the features are stored as files,
+    without the description of each term that the earlier stages put in the schema.
     """
     split, ngrams = text_stages()[:2], text_stages()[2:]
     tokens = PipelineModel(stages=split).transform(train_rows).select("label", "tokens").persist(StorageLevel.MEMORY_AND_DISK)
     counted = None
-    try:
-        terms = PipelineModel(stages=ngrams).transform(tokens)
-        vocabularies, weights, kept = [], [], []
-        for name, col, cap in BLOCKS:
-            cv = CountVectorizer(inputCol=col, outputCol=f"{name}_tf", vocabSize=cap, minDF=MIN_DF).fit(terms)
-            if cv.vocabulary:
-                vocabularies.append(cv)
-                kept.append(name)
-        if not kept:
-            raise ValueError("no vocabulary term reaches the minimum document frequency")
-        counted = PipelineModel(stages=vocabularies).transform(terms).select("label", *[f"{name}_tf" for name in kept])
-        counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
-        rows = counted.count()
-        tokens.unpersist()
-        for name in kept:
-            weights.append(IDF(inputCol=f"{name}_tf", outputCol=f"{name}_tfidf").fit(counted))
-        assembler = VectorAssembler(inputCols=[f"{n}_tfidf" for n in kept], outputCol="features")
-        features = assembler.transform(PipelineModel(stages=weights).transform(counted))
+    with temporary_tables(train_rows.sparkSession):
+        try:
+            terms = PipelineModel(stages=ngrams).transform(tokens)
+            vocabularies = {}
+            for name, col, cap in BLOCKS:
+                cv = CountVectorizer(inputCol=col, outputCol=f"{name}_tf", vocabSize=cap, minDF=MIN_DF).fit(terms)
+                if cv.vocabulary:
+                    vocabularies[name] = cv
+            if not vocabularies:
+                raise ValueError("no vocabulary term reaches the minimum document frequency")
+            counting = PipelineModel(stages=[*vocabularies.values()])
+            counted = counting.transform(terms).select("label", *[f"{name}_tf" for name in vocabularies])
+            counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
+            rows = counted.count()
+            tokens.unpersist()
+            weights = [IDF(inputCol=f"{name}_tf", outputCol=f"{name}_tfidf").fit(counted) for name in vocabularies]
+            assembler = VectorAssembler(inputCols=[f"{name}_tfidf" for name in vocabularies], outputCol="features")
+            features = assembler.transform(PipelineModel(stages=weights).transform(counted)).select("label", "features")
+            features = stored(features.withMetadata("features", {}), "model/features")
+        finally:
+            tokens.unpersist()
+            if counted is not None:
+                counted.unpersist()
         model = classifier().fit(_sized_for_iterations(features, rows))
-    finally:
-        tokens.unpersist()
-        if counted is not None:
-            counted.unpersist()
-    return PipelineModel(stages=text_stages() + vocabularies + weights + [assembler, model])
+    return PipelineModel(stages=[*text_stages(), *vocabularies.values(), *weights, assembler, model])
 
 
 def score(model: PipelineModel, prepared: DataFrame) -> DataFrame:
