@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from vigie.llm.tokens import encoded_batches, id_lists
 from vigie.operators.common import broadcast_if_small
+from vigie.session import small_arrow_batches
 from vigie.sources.tables import stored
 
 SEQUENCE_TOKENS = 1024
@@ -181,7 +182,8 @@ def encode_pieces(
             )
 
     rows = docs.select(F.spark_partition_id().alias("part"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return stored(rows.mapInArrow(cut, PIECES), "packing/pieces")
+    with small_arrow_batches(docs.sparkSession):
+        return stored(rows.mapInArrow(cut, PIECES), "packing/pieces")
 
 
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:

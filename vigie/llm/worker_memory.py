@@ -19,6 +19,7 @@ def keep(name: str, make: Callable[[], Any]) -> Any:
     if name not in _KEPT:
         drop_kept()
         _KEPT[name] = make()
+        give_back()  # reading a file can take far more than what comes of it
     return _KEPT[name]
 
 
