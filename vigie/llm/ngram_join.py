@@ -38,10 +38,12 @@ ROWS_TO_BROADCAST = 1_000_000
 SKETCH_BITS = 512
 SKETCH = [f"sketch_{i}" for i in range(SKETCH_BITS // 64)]
 #: Sets with more shingles than this have a second, wider sketch, as the first tells little about them.
-LARGE_SET = 2000
+LARGE_SET = 700
 WIDE_SKETCH_BITS = 8192
 #: Index entries are sorted in parts of about this many, which take some 50 MB each.
 ENTRIES_PER_PART = 1_000_000
+#: So many of a node's index entries tell whether another node has met it already.
+ENTRIES_TO_COMPARE = 8
 
 
 @dataclass(frozen=True)
@@ -172,6 +174,17 @@ def _may_be_similar(percent: int) -> Column:
     return (a * 100 >= b * percent) & (b * 100 >= a * percent) & (apart * (100 + percent) <= (a + b) * (100 - percent))
 
 
+def _with_both(pairs: DataFrame, facts: DataFrame, name: str, how: str = "inner") -> DataFrame:
+    """Pairs ``node, other`` with a column of ``facts`` for both, as ``node_<name>`` and ``other_<name>``.
+
+    Both sides rename the same columns, so that Spark moves the facts once for both joins.
+    """
+    for side in ("node", "other"):
+        known = facts.select(F.col("node").alias("of"), F.col(name).alias(f"{side}_{name}"))
+        pairs = pairs.join(known, F.col(side) == F.col("of"), how).drop("of")
+    return pairs
+
+
 def _verified(
     pairs: DataFrame, docs: DataFrame, nodes: DataFrame, wide: DataFrame, similarity: Similarity
 ) -> DataFrame:
@@ -182,11 +195,13 @@ def _verified(
         "a.node", F.col("b.node").alias("other"), "a.doc_id", F.col("b.doc_id").alias("other_doc_id"),
         (F.col("a.n_shingles") + F.col("b.n_shingles")).alias("sizes"),
     )
-    others = wide.select(F.col("node").alias("other"), F.col("wide").alias("other_wide"))
-    left = left.join(wide, "node", "left").join(others, "other", "left")
-    differing = F.zip_with("wide", "other_wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    left = stored(left, "ngram_join/possible")
+    paired = stored(left.select("node").union(left.select("other")).distinct(), "ngram_join/paired")
+    wide = wide.join(broadcast_if_small(paired, ROWS_TO_BROADCAST), "node", "left_semi")
+    left = _with_both(left, wide, "wide", "left")
+    differing = F.zip_with("node_wide", "other_wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     apart = F.coalesce(F.aggregate(differing, F.lit(0), lambda n, m: n + m), F.lit(0))
-    left = left.where(apart * (100 + percent) <= F.col("sizes") * (100 - percent)).drop("wide", "other_wide")
+    left = left.where(apart * (100 + percent) <= F.col("sizes") * (100 - percent)).drop("node_wide", "other_wide")
     left = stored(left, "ngram_join/pairs")
 
     wanted = left.select("doc_id").union(left.select("other_doc_id")).distinct()
@@ -199,8 +214,8 @@ def _verified(
             yield pa.RecordBatch.from_arrays([_signed(np.array([_node(s) for s in sets], np.uint64)), _lists(sets)], names=["node", "shingles"])
 
     sets = stored(texts.mapInArrow(read, "node long, shingles array<long>"), "ngram_join/sets")
-    both = left.join(sets, "node").join(sets.select(F.col("node").alias("other"), F.col("shingles").alias("others")), "other")
-    common = F.size(F.array_intersect("shingles", "others"))
+    both = _with_both(left, sets, "shingles")
+    common = F.size(F.array_intersect("node_shingles", "other_shingles"))
     counted = both.select(F.col("node").alias("a"), F.col("other").alias("b"), "sizes", common.alias("common"))
     return counted.where(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent).select("a", "b")
 
@@ -223,14 +238,16 @@ def _with_centres(index: DataFrame, order: Column) -> DataFrame:
 def _across(index: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of an entry's nodes that are still in different components and can be similar.
 
-    Nodes with many common entries are paired at the least of them only.
+    Nodes with many common entries are paired at the least of them, and at few others: each
+    node brings its least entries along, not all of them, so that its rows stay small.
     """
-    entries = index.groupBy("node").agg(F.collect_list("signature").alias("entries"))
+    least = F.slice(F.array_sort(F.collect_list("signature")), 1, ENTRIES_TO_COMPARE)
+    entries = index.groupBy("node").agg(least.alias("entries"))
     known = index.join(nodes.drop("doc_id"), "node").join(entries, "node")
     both = known.alias("a").join(known.alias("b"), F.col("a.signature") == F.col("b.signature"))
     apart = (F.col("a.component") != F.col("b.component")) & (F.col("a.node") < F.col("b.node"))
-    at_least = F.array_min(F.array_intersect("a.entries", "b.entries")) == F.col("a.signature")
-    found = both.where(apart & _may_be_similar(similarity.percent) & at_least)
+    earlier = F.array_min(F.array_intersect("a.entries", "b.entries")) < F.col("a.signature")
+    found = both.where(apart & _may_be_similar(similarity.percent) & ~F.coalesce(earlier, F.lit(False)))
     return found.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
 
