@@ -282,3 +282,12 @@ def test_training_iterates_on_features_without_a_description_of_every_term(spark
     model = C.train(rows)
     assert [f.schema["features"].metadata for f in seen] == [{}]
     assert [r.prediction == r.label for r in C.score(model, rows).collect()] == [True] * 12
+
+
+def test_model_takes_the_most_frequent_terms_and_of_equal_ones_the_first(spark, monkeypatch):
+    monkeypatch.setattr(C, "BLOCKS", (("unigram", "tokens", 6),))
+    names = " ".join(f"term{i:03}" for i in reversed(range(200)))
+    texts = [f"often {names} often"] * 3 + ["rare rare rare rare"] * 2
+    rows = spark.createDataFrame([(float(i % 2), t) for i, t in enumerate(texts)], "label double, clean_text string")
+    vocabulary = C.train(rows).stages[4].vocabulary
+    assert vocabulary == ["often", *[f"term{i:03}" for i in range(5)]]

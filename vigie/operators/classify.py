@@ -13,7 +13,7 @@ import math
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IDF, CountVectorizer, NGram, RegexTokenizer, StopWordsRemover, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, NGram, RegexTokenizer, StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -100,9 +100,20 @@ def _sized_for_iterations(features: DataFrame, rows: int) -> DataFrame:
     return features.coalesce(target) if target < current else features
 
 
+def _term_totals(tokenized: DataFrame, block: str, col: str) -> DataFrame:
+    """``block, term, df, total_count`` of all terms of a column; a term counts for ``df`` where it first stands in a row."""
+    each = tokenized.select(col, F.posexplode(col).alias("at", "term"))
+    first = F.array_position(F.col(col), F.col("term")) == F.col("at") + 1
+    totals = each.select("term", first.alias("first")).groupBy("term").agg(
+        F.count_if("first").alias("df"), F.count(F.lit(1)).alias("total_count")
+    )
+    return totals.where(F.col("df") >= MIN_DF).select(F.lit(block).alias("block"), "term", "df", "total_count")
+
+
 def train(train_rows: DataFrame) -> PipelineModel:
     """Fit every stage on the training rows only; a block whose vocabulary is empty is left out.
 
+    The terms are chosen in Spark, so that the driver gets no more of them than the vocabularies hold.
     Only what later passes read is kept: the tokens for the vocabularies, the counted
     terms for the IDFs, then the features.  Spark sends the schema of its rows and the steps
     that lead to them along with every iteration.  So the features are stored as files,
@@ -116,9 +127,10 @@ def train(train_rows: DataFrame) -> PipelineModel:
             terms = PipelineModel(stages=ngrams).transform(tokens)
             vocabularies = {}
             for name, col, cap in BLOCKS:
-                cv = CountVectorizer(inputCol=col, outputCol=f"{name}_tf", vocabSize=cap, minDF=MIN_DF).fit(terms)
-                if cv.vocabulary:
-                    vocabularies[name] = cv
+                kept = capped_vocabularies(stored(_term_totals(terms, name, col), "model/terms"), MIN_DF, {name: cap})
+                found = sorted((-r["total_count"], r["term"]) for r in kept.select("term", "total_count").collect())
+                if found:
+                    vocabularies[name] = CountVectorizerModel.from_vocabulary([t for _, t in found], col, f"{name}_tf")
             if not vocabularies:
                 raise ValueError("no vocabulary term reaches the minimum document frequency")
             counting = PipelineModel(stages=[*vocabularies.values()])
@@ -226,7 +238,13 @@ def document_terms(tokenized: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def fit_vocabularies(terms: DataFrame, min_df: int = MIN_DF, caps: dict[str, int] | None = None) -> DataFrame:
-    """Of the ``document_terms`` of a corpus, per block: those in at least ``min_df`` documents, capped by largest total count.
+    """Of the ``document_terms`` of a corpus, per block: those in at least ``min_df`` documents, capped by largest total count."""
+    stats = terms.groupBy("block", "term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total_count"))
+    return capped_vocabularies(stats, min_df, caps)
+
+
+def capped_vocabularies(stats: DataFrame, min_df: int = MIN_DF, caps: dict[str, int] | None = None) -> DataFrame:
+    """The vocabularies from each term's ``df`` and ``total_count``.
 
     The cap is applied without sorting the vocabulary: a small histogram of total
     counts gives each block's cutoff count, every term above it is kept, and only
@@ -234,7 +252,6 @@ def fit_vocabularies(terms: DataFrame, min_df: int = MIN_DF, caps: dict[str, int
     """
     caps = caps or {name: cap for name, _, cap in BLOCKS}
     cap_col = F.coalesce(*[F.when(F.col("block") == b, F.lit(c)) for b, c in caps.items()])
-    stats = terms.groupBy("block", "term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total_count"))
     kept = stats.filter(F.col("df") >= min_df)
     hist = kept.groupBy("block", "total_count").agg(F.count(F.lit(1)).alias("_terms"))
     above = Window.partitionBy("block").orderBy(F.desc("total_count")).rowsBetween(Window.unboundedPreceding, -1)
