@@ -86,6 +86,20 @@ def test_an_epoch_writes_only_changed_windows(spark, tmp_path):
     assert [(r.hashtag, r.occurrences) for r in written.collect()] == [("one", 2)]
 
 
+def test_each_record_is_typed_once_for_all_indicators(spark, tmp_path):
+    topic = Topic(spark, tmp_path / "topic")
+    topic.add(*[message(m, "#one @ana") for m in range(20)])
+    queries = PS.live_indicators(spark, topic.posts(), str(tmp_path / "live"))
+    try:
+        for query in queries.values():
+            query.processAllAvailable()
+        sources = [source for query in queries.values() for p in query.recentProgress for source in p["sources"]]
+        assert sum(s["numInputRows"] for s in sources if topic.folder in s["description"]) == 20
+    finally:
+        for query in queries.values():
+            query.stop()
+
+
 def test_an_alert_goes_when_its_window_recovers(spark, tmp_path):
     topic = Topic(spark, tmp_path / "topic")
     topic.add(message(1, "bad", sentiment=0))

@@ -11,7 +11,7 @@ from vigie.streaming import indicators as I
 from vigie.streaming.archive import archive_records, read_archive
 from vigie.streaming.live_tables import PUBLISHED_DATABASE, Indicator, final_rows, publish
 from vigie.streaming.messages import parse_messages, posts_from_lines
-from vigie.streaming.runner import append_result
+from vigie.streaming.runner import append_result, run_append
 
 
 def stream_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,22 +93,29 @@ def archive_topic(spark: SparkSession, folder: str, archive: str | None = None)
 def live_indicators(spark: SparkSession, posts: DataFrame, work_dir: str, lateness: str | None = None) -> dict[str, StreamingQuery]:
     """Start the six indicator queries on one post stream, each published as ``global_temp.<name>``.
 
-    Tables and checkpoints are kept under ``work_dir``; a later run with the same folder
+    Typing messages costs far more than counting them.  A query of its own, ``posts``, does it
+    once and appends the typed posts to a folder that the six others follow.  It comes first:
+    whoever waits for all queries in order has waited for every post.
+
+    Posts, tables and checkpoints are kept under ``work_dir``; a later run with the same folder
     goes on from there.  With ``lateness``, such as ``"1 hour"``, a window is closed once
     posts that much later have come: its state is freed, and posts still missing are left
     out.  Without it every post counts, and state grows with the windows and their tags.
     """
-    timed = posts.withWatermark("event_time", lateness) if lateness else posts
-    return {
+    posts, folder = posts.select("event_time", "sentiment", "user", "text"), f"{work_dir}/posts/table"
+    queries = {"posts": run_append(posts, folder, f"{work_dir}/posts/checkpoint", once=False, every="2 seconds")}
+    typed = spark.readStream.schema(posts.schema).parquet(folder)
+    timed = typed.withWatermark("event_time", lateness) if lateness else typed
+    return queries | {
         # Users have no window to close, and posts without a time count for them.
-        name: publish(posts if name == "running_user_stats" else timed, indicator, name,
-                      f"{work_dir}/{name}/table", f"{work_dir}/{name}/checkpoint")
+        name: publish(typed if name == "running_user_stats" else timed, indicator, name,
+                      f"{work_dir}/{name}/table", f"{work_dir}/{name}/typed_checkpoint")
         for name, indicator in INDICATORS.items()
     }
 
 
 def follow_topic(spark: SparkSession, records: DataFrame, work_dir: str, lateness: str | None = None) -> dict[str, StreamingQuery]:
-    """Start all jobs that watch a live topic on its raw records: the six indicators and the archive.
+    """Start all jobs that watch a live topic on its raw records: the indicators and the archive.
 
     With the same ``work_dir`` a later run goes on where this one was stopped.
     """
@@ -120,7 +127,8 @@ def live_sentiment_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """The live indicator job: six published tables, read with SQL while running, then stopped."""
     queries = live_indicators(spark, stream_posts(spark, folder), fresh_dir(spark, "live"))
     try:
-        for q in queries.values():
+        # Twice for the posts: by then no other query still sees their folder as it was before the last of them.
+        for q in (queries["posts"], *queries.values()):
             q.processAllAvailable()
         result = spark.sql(
             "SELECT window_start, window_end, total, positives, negatives, mean_score "
