@@ -220,9 +220,9 @@ def _verified(
     return counted.where(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent).select("a", "b")
 
 
-def _undecided(index: DataFrame, links: DataFrame) -> DataFrame:
+def _undecided(index: DataFrame, components: DataFrame) -> DataFrame:
     """The entries whose nodes are not all linked yet, with each node's component."""
-    found = index.drop("component").join(connected_components(links), "node", "left")
+    found = index.drop("component").join(components, "node", "left")
     found = found.withColumn("component", F.coalesce("component", "node"))
     several = found.groupBy("signature").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
     return stored(found.join(several.select("signature"), "signature"), "ngram_join/undecided")
@@ -272,14 +272,17 @@ def similar_groups(
             return stored(_verified(pairs, docs, nodes, wide, similarity), "ngram_join/links", lasting=True)
 
     # First all entries prefer the same centres, then each entry one of its own from a component that is left.
-    seen = links = docs.sparkSession.createDataFrame([], "a long, b long")
+    seen = docs.sparkSession.createDataFrame([], "a long, b long")
+    index, components = index.withColumn("component", F.col("node")), None
     for order in (F.col("node"), F.xxhash64("signature", "component"), None):
-        index = _undecided(index, links)
+        index = _undecided(index, components) if components is not None else index
         pairs = _across(index, nodes, similarity) if order is None else _with_centres(index, order)
         pairs = stored(pairs.distinct().join(seen, ["a", "b"], "left_anti"), "ngram_join/candidates")
-        links, seen = links.union(verified(pairs)), seen.union(pairs)
+        links, seen = verified(pairs), seen.union(pairs)
+        # Components found so far stand for the links behind them, which saves most of the way through the graph.
+        components = connected_components(links if components is None else links.union(components))
 
-    grouped = described.join(connected_components(links), "node", "left").select(
+    grouped = described.join(components, "node", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("component")
     )
     grouped = stored(grouped, "ngram_join/grouped")
